@@ -84,3 +84,44 @@ def _close(x, y) -> bool:
             return x == y
         return abs(x - y) <= TOLERANCE * max(1.0, abs(x), abs(y))
     return x == y
+
+
+def assert_matches_sql(df, folder: str, sql: str, scratch: str, ordered: bool = False, small: int = 20_000) -> None:
+    """Check a Spark result against reference SQL run by DuckDB over the same tables.
+
+    Small results are compared row by row in Python (in order when
+    ``ordered``). Large ones are written to Parquet and compared inside
+    DuckDB: rows are paired on every non-floating column, null-safe, with
+    repeated rows numbered, and floating columns must agree within the
+    tolerance.
+    """
+    columns, _ = duckdb_rows(folder, f"SELECT * FROM ({sql}) LIMIT 0")
+    assert df.columns == columns, f"columns differ: {df.columns} vs {columns}"
+    rows = df.limit(small + 1).collect() if not ordered else df.collect()
+    if ordered or len(rows) <= small:
+        _, duck = duckdb_rows(folder, sql)
+        assert_same_rows([tuple(r) for r in (rows if ordered or len(rows) <= small else df.collect())],
+                         duck, ordered=ordered)
+        return
+    path = f"{scratch}/spark_result"
+    df.write.mode("errorifexists").parquet(path)
+    floats = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    exact = [c for c in columns if c not in floats]
+    part = ", ".join(f'"{c}"' for c in exact) or "1"
+    order = ", ".join(f'"{c}"' for c in floats) or "1"
+    on = " AND ".join([f's."{c}" IS NOT DISTINCT FROM d."{c}"' for c in exact] + ["s.rn = d.rn"])
+    bad = " OR ".join(
+        f'NOT (s."{c}" IS NOT DISTINCT FROM d."{c}" OR abs(s."{c}" - d."{c}") <= {TOLERANCE} * greatest(1, abs(s."{c}")))'
+        for c in floats
+    ) or "FALSE"
+    check = f"""
+        WITH s AS (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order}) AS rn
+                   FROM read_parquet('{path}/*.parquet')),
+             d AS (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order}) AS rn FROM ({sql}))
+        SELECT COUNT(*) FILTER (WHERE s.rn IS NULL) AS only_duckdb,
+               COUNT(*) FILTER (WHERE d.rn IS NULL) AS only_spark,
+               COUNT(*) FILTER (WHERE s.rn IS NOT NULL AND d.rn IS NOT NULL AND ({bad})) AS differing
+        FROM s FULL OUTER JOIN d ON {on}
+    """
+    _, result = duckdb_rows(folder, check)
+    assert result[0] == (0, 0, 0), f"(only in DuckDB, only in Spark, differing) = {result[0]}"

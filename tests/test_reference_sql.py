@@ -6,7 +6,9 @@ import pytest
 
 from ledgerspark.plans import jobs
 from ledgerspark.plans.sql import reference_names, reference_sql
-from tests.compare import assert_same_rows, duckdb_rows
+import tempfile
+
+from tests.compare import assert_matches_sql
 
 # Jobs whose output order is part of the result.
 ORDERED = {
@@ -20,9 +22,8 @@ FAILS_ON_ODD = {"capex_delayed", "runway_projection_delayed", "runway_delay_scen
 
 def _check(spark, folder, name):
     df = getattr(jobs, name)(spark, folder)
-    columns, duck = duckdb_rows(folder, reference_sql(name))
-    assert df.columns == columns, f"columns differ: {df.columns} vs {columns}"
-    assert_same_rows([tuple(r) for r in df.collect()], duck, ordered=name in ORDERED)
+    scratch = tempfile.mkdtemp(prefix="ledgerspark-compare-")
+    assert_matches_sql(df, folder, reference_sql(name), scratch, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", reference_names())
