@@ -12,10 +12,12 @@ unless given an output folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.operators import audits, burn, calendar, cash, kpi, profiling, runway, spend, variance
 from ledgerspark.plans import documents
@@ -35,8 +37,16 @@ GRACE_DAYS = 10
 PREVIEW_ROWS = 5
 
 
-def _output(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/ledgerspark/{name}"
+def _output(spark: SparkSession, out_dir: str | None, name: str, tables_dir: str) -> str:
+    """The given folder, or one under the shared folder keyed by job and input folder.
+
+    Keying by input keeps the stores of different inputs apart, so a rerun
+    on the same input replaces exactly the partitions its first run wrote.
+    """
+    if out_dir:
+        return out_dir.rstrip("/")
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/ledgerspark/{name}/{key}"
 
 
 # --- Sources and storage -----------------------------------------------------
@@ -47,12 +57,12 @@ def source_scan(spark: SparkSession, tables_dir: str, names: Iterable[str] = FIN
 
 def schema_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy every finance table found in the folder into a new snapshot folder."""
-    root = _output(spark, out_dir, "schema_snapshot")
+    root = _output(spark, out_dir, "schema_snapshot", tables_dir)
     return store.schema_snapshot(spark, tables_dir, f"{root}/{uuid.uuid4().hex}")
 
 
 def fact_store_by_month(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return store.fact_store_by_month(load_tables(spark, tables_dir), _output(spark, out_dir, "fact_store"))
+    return store.fact_store_by_month(load_tables(spark, tables_dir), _output(spark, out_dir, "fact_store", tables_dir))
 
 
 # --- Documents ---------------------------------------------------------------
@@ -61,27 +71,27 @@ def variance_json(spark: SparkSession, tables_dir: str, quarter: str = QUARTER,
                   out_dir: str | None = None) -> DataFrame:
     variance.require(quarter=quarter, version=version)
     doc = documents.variance_json(load_tables(spark, tables_dir), quarter, version)
-    return save_document(doc, _output(spark, out_dir, "documents"), "variance")
+    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "variance")
 
 
 def burn_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     doc = documents.burn_json(load_tables(spark, tables_dir))
-    return save_document(doc, _output(spark, out_dir, "documents"), "burn")
+    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "burn")
 
 
 def runway_json(spark: SparkSession, tables_dir: str, delay_days: int = 0, out_dir: str | None = None) -> DataFrame:
     doc = documents.runway_json(load_tables(spark, tables_dir), delay_days)
-    return save_document(doc, _output(spark, out_dir, "documents"), "runway")
+    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "runway")
 
 
 def breakdown_json(spark: SparkSession, tables_dir: str, month: str = MONTH, out_dir: str | None = None) -> DataFrame:
     doc = documents.breakdown_json(load_tables(spark, tables_dir), month)
-    return save_document(doc, _output(spark, out_dir, "documents"), "breakdown")
+    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "breakdown")
 
 
 def kpi_slide_json(spark: SparkSession, tables_dir: str, month: str = MONTH, out_dir: str | None = None) -> DataFrame:
     doc = documents.kpi_slide_json(load_tables(spark, tables_dir), month)
-    return save_document(doc, _output(spark, out_dir, "documents"), "kpi_slide")
+    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "kpi_slide")
 
 
 def month_end_report_pack(spark: SparkSession, tables_dir: str, month: str = QUARTER_MONTH,
@@ -95,8 +105,8 @@ def month_end_report_pack(spark: SparkSession, tables_dir: str, month: str = QUA
     variance.require(month=month, version=version)
     docs = documents.report_documents(load_tables(spark, tables_dir), month, version, delay_days)
     stored = save_documents(
-        docs.selectExpr(f"'{month}' AS month", "report", "document"),
-        _output(spark, out_dir, "report_pack"),
+        docs.select(F.lit(month).alias("month"), "report", "document"),
+        _output(spark, out_dir, "report_pack", tables_dir),
         ["month", "report"],
     )
     return stored.select("report", "document")
