@@ -25,9 +25,10 @@ Exactness: sums stay decimal, and exhaustion is decided without dividing, as
 ``3 * (cash - cumulative_capex) - n * total <= 0``. Figures are rounded to
 cents only for display.
 
-Plan: the as-of date and the month bounds are scalar subqueries, which Spark
-runs once and pushes into the Parquet scans as filters, so the burn reads
-only four months of each fact. The projection explodes ``sequence(1, 60)`` per
+Plan: the as-of date and the month bounds are read first, in one small
+aggregate over the cash table's dates, and enter the fact scans as literal
+filters, so the burn reads only four months of each fact (four partitions
+of the month-partitioned store). The projection explodes ``sequence(1, 60)`` per
 scenario and takes a running CapEx sum over a window partitioned by scenario;
 each partition holds at most 60 rows. ``runway_history`` evaluates every month
 end at once: facts are first reduced to per-month (or per-day) totals, and only
@@ -108,20 +109,28 @@ def _shift_by(label: Column, days: Column) -> Column:
 # --- Burn --------------------------------------------------------------------
 
 def _latest_bounds(cash_balances: DataFrame) -> dict[str, Column]:
-    """Scalar subqueries for the as-of date and the trailing window's ends."""
-    top = cash_balances.agg(F.max("date").alias("as_of"))
-    start = F.add_months("as_of", -LOOKBACK_MONTHS)
-    return {
-        "as_of": top.select("as_of").scalar(),
-        "window_start": top.select(start).scalar(),
-        "first_month": top.select(month_of(start)).scalar(),
-        "last_month": top.select(month_of(F.col("as_of"))).scalar(),
-    }
+    """Literal columns for the as-of date and the trailing window's ends.
 
-
-def _latest_burn_totals(tables: Mapping[str, DataFrame]) -> dict[str, Column]:
-    """Undivided trailing totals ``L, P, C, M`` at the latest cash date, as scalar subqueries."""
-    bounds = _latest_bounds(tables["cash_balances"])
+    The four values come from one small aggregate over the cash table's date
+    column. As literals they reach the fact scans as pushed filters, so
+    Parquet skips row groups outside the window and a month-partitioned
+    store reads four partitions; the same values as subqueries would be
+    merged into one struct-valued subquery, which cannot be pushed down.
+    """
+    as_of = F.max("date")
+    start = F.add_months(as_of, -LOOKBACK_MONTHS)
+    row = cash_balances.agg(
+        as_of.alias("as_of"),
+        start.alias("window_start"),
+        month_of(start).alias("first_month"),
+        month_of(as_of).alias("last_month"),
+    ).first()
+    types = {"as_of": "date", "window_start": "date", "first_month": "string", "last_month": "string"}
+    return {name: F.lit(row[name]).cast(dtype) for name, dtype in types.items()}
+
+
+def _latest_burn_totals(tables: Mapping[str, DataFrame], bounds: dict[str, Column]) -> dict[str, Column]:
+    """Undivided trailing totals ``L, P, C, M`` for the given window, as scalar subqueries."""
     in_months = F.col("fiscal_month").between(bounds["first_month"], bounds["last_month"])
     in_days = F.col("pay_date").between(bounds["window_start"], bounds["as_of"])
     return {
@@ -135,7 +144,7 @@ def _latest_burn_totals(tables: Mapping[str, DataFrame]) -> dict[str, Column]:
 def burn_components(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``ledger_opex, payroll, cloud, marketing, monthly_burn``: each trailing total / 3, unrounded."""
     spark = tables["cash_balances"].sparkSession
-    totals = _latest_burn_totals(tables)
+    totals = _latest_burn_totals(tables, _latest_bounds(tables["cash_balances"]))
     row = spark.range(1).select(*[v.alias(k) for k, v in totals.items()])
     parts = list(totals)
     return row.select(
@@ -150,7 +159,7 @@ def _latest_start(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = cash.sparkSession
     bounds = _latest_bounds(cash)
     cash_total = cash.where(F.col("date") == bounds["as_of"]).agg(_total("ending_cash")).scalar()
-    totals = _latest_burn_totals(tables)
+    totals = _latest_burn_totals(tables, bounds)
     return spark.range(1).select(
         bounds["as_of"].alias("as_of"),
         cash_total.cast(TOTAL).alias("current_cash"),
@@ -231,6 +240,14 @@ def _scenarios(tables: Mapping[str, DataFrame], delays: list[int]) -> tuple[Data
     return starts, projection
 
 
+def runway_result(tables: Mapping[str, DataFrame], delay_days: int | None = 0) -> tuple[DataFrame, DataFrame]:
+    """``(summary, projection)`` for one delay, sharing one evaluation of cash and burn."""
+    delay = 0 if delay_days is None else int(delay_days)
+    starts, projection = _scenarios(tables, [delay])
+    summary = _summarize(starts, projection, ["delay_days"]).select("current_cash", "monthly_burn", "runway_months")
+    return summary, _display(projection, []).orderBy("month")
+
+
 def runway_projection_delayed(tables: Mapping[str, DataFrame], delay_days: int = 90) -> DataFrame:
     """``month, cash, burn, capex, total_outflow`` with every CapEx row slipped ``delay_days``."""
     delay = 0 if delay_days is None else int(delay_days)

@@ -158,33 +158,36 @@ def variance_all_quarters(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Variance for every (quarter label, budget version) pair, as a planning cube.
 
     Each pair is computed as ``variance_report`` would: a ledger row counts in
-    the actuals of every version for its quarter. Actuals are aggregated once
-    per (quarter, department, account) and then repeated for each version by
-    exploding the version list, a small set of plan labels gathered by a
-    scalar subquery, so no join fans out on a handful of quarter keys. Budget
-    is aggregated per (quarter, version, department, account), and the two
-    sides meet in one full outer join on all four keys.
+    the actuals of every version for its quarter, and a budget row only in its
+    own version. Rows are not ordered.
+
+    Plan: actuals are aggregated per (quarter, department, account); budget
+    per (quarter, department, account) into a map from version to amount, a
+    group no larger than the number of plan versions. The two meet in one
+    full outer join of aggregates, and only then is each row expanded: pairs
+    with actuals to every version (the version list is a scalar subquery over
+    the distinct labels), budget-only pairs to the versions that budget them.
+    The expansion, which produces most of the output, happens after the
+    shuffle instead of being sent through it.
     """
     calendar = fiscal_calendar(tables["fiscal_days"]).where(F.col("fiscal_quarter").isNotNull())
-    budget_lines = tables["budget_lines"]
-    versions = (
-        budget_lines.where(F.col("version").isNotNull())
-        .agg(F.array_sort(F.collect_set("version")))
-        .scalar()
-    )
-    actuals = _sum_by_pair(
-        tables["gl_actuals"].join(calendar, "fiscal_month"), ["fiscal_quarter", *PAIR], "actual"
-    ).select("*", F.explode(versions).alias("version"))
-    budget = _sum_by_pair(
-        budget_lines.where(F.col("version").isNotNull()).join(calendar, "fiscal_month"),
-        ["fiscal_quarter", "version", *PAIR],
-        "budget",
+    budget_lines = tables["budget_lines"].where(F.col("version").isNotNull())
+    versions = budget_lines.agg(F.array_sort(F.collect_set("version"))).scalar()
+    keys = ["fiscal_quarter", *PAIR]
+    actuals = _sum_by_pair(tables["gl_actuals"].join(calendar, "fiscal_month"), keys, "actual")
+    budget = (
+        _sum_by_pair(budget_lines.join(calendar, "fiscal_month"), [*keys, "version"], "budget")
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("version", "budget"))).alias("budgets"))
     )
-    keys = ["fiscal_quarter", "version", *PAIR]
-    aligned = actuals.join(budget, keys, "full").select(
-        *keys,
+    aligned = actuals.join(budget, keys, "full")
+    targets = F.when(F.col("actual").isNotNull(), versions).otherwise(F.map_keys("budgets"))
+    expanded = aligned.select(*keys, "actual", "budgets", F.explode(targets).alias("version")).select(
+        "fiscal_quarter",
+        "version",
+        *PAIR,
         F.coalesce("actual", F.lit(0)).alias("actual"),
-        F.coalesce("budget", F.lit(0)).alias("budget"),
+        F.coalesce(F.col("budgets")[F.col("version")], F.lit(0)).alias("budget"),
     )
-    report = _label(_guard(aligned, tables), tables["departments"], tables["accounts"])
-    return report.select("fiscal_quarter", "version", *REPORT_COLUMNS).orderBy(*keys)
+    report = _label(_guard(expanded, tables), tables["departments"], tables["accounts"])
+    return report.select("fiscal_quarter", "version", *REPORT_COLUMNS)

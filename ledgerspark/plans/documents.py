@@ -59,8 +59,7 @@ def burn_json(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def runway_json(tables: Mapping[str, DataFrame], delay_days: int = 0) -> DataFrame:
     """Summary fields plus ``projection``, the month-ordered projection rows."""
-    summary = runway_ops.runway_summary(tables, delay_days)
-    projection = runway_ops.runway_projection_delayed(tables, delay_days)
+    summary, projection = runway_ops.runway_result(tables, delay_days)
     columns = ["month", "cash", "burn", "capex", "total_outflow"]
     rows = projection.agg(ordered_records(projection, [F.col("month")], columns).alias("projection"))
     return summary.select(

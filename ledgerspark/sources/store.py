@@ -20,6 +20,7 @@ schema, through ``ledgerspark.sources.jdbc``) into Parquet.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,19 @@ MONTH_KEYED_TABLES = ("gl_actuals", "budget_lines", "cloud_costs", "marketing_sp
 MONTH = "fiscal_month"
 
 
+def _each(action, names: list[str]) -> None:
+    """Run ``action(name)`` for every table at once, as concurrent Spark jobs.
+
+    The tables are independent, so their writes share the cluster instead of
+    queueing; the first failure is raised after all have finished.
+    """
+    if not names:
+        return
+    with ThreadPoolExecutor(max_workers=min(len(names), 8)) as pool:
+        for future in [pool.submit(action, name) for name in names]:
+            future.result()
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` under ``path``, replacing only the partitions present in ``df``."""
     (
@@ -64,11 +78,12 @@ def fact_store_by_month(tables: Mapping[str, DataFrame], store_dir: str,
     ``row_count``, counted from the stored files, not from the input.
     """
     store_dir = store_dir.rstrip("/")
+    names = list(names)
+    _each(lambda name: write_partitioned(tables[name], f"{store_dir}/{name}", [MONTH]), names)
     manifests = []
     for name in names:
         table = tables[name]
         path = f"{store_dir}/{name}"
-        write_partitioned(table, path, [MONTH])
         stored = read_month_partitioned(table.sparkSession, path, SCHEMAS.get(name, table.schema))
         manifests.append(
             stored.groupBy(MONTH).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -92,10 +107,10 @@ def snapshot_tables(sources: Mapping[str, DataFrame], snapshot_dir: str) -> Data
     new ``snapshot_dir`` for each snapshot.
     """
     snapshot_dir = snapshot_dir.rstrip("/")
+    _each(lambda name: sources[name].write.mode("errorifexists").parquet(f"{snapshot_dir}/{name}"), list(sources))
     rows = []
     for name, df in sources.items():
         path = f"{snapshot_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
         copy = df.sparkSession.read.parquet(path)
         rows.append(
             copy.agg(F.count(F.lit(1)).alias("row_count")).select(
