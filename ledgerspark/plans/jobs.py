@@ -108,6 +108,7 @@ def month_end_report_pack(spark: SparkSession, tables_dir: str, month: str = QUA
         docs.select(F.lit(month).alias("month"), "report", "document"),
         _output(spark, out_dir, "report_pack", tables_dir),
         ["month", "report"],
+        {"month": month},
     )
     return stored.select("report", "document")
 

@@ -17,18 +17,24 @@ from pyspark.sql import types as T
 from ledgerspark.sources.store import write_partitioned
 
 
-def save_documents(docs: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Write ``docs`` (``partition_by..., document``) as text under ``path``; return the stored rows."""
-    write_partitioned(docs.select(*partition_by, "document"), path, partition_by, fmt="text")
+def save_documents(docs: DataFrame, path: str, partition_by: list[str], written: dict[str, str]) -> DataFrame:
+    """Write ``docs`` (``partition_by..., document``) as text under ``path``; return the stored rows.
+
+    ``written`` names the partition values this call writes (for example
+    ``{"month": "2024-05"}``); the stored rows are read back from exactly
+    those partitions, without evaluating the reports again.
+    """
+    write_partitioned(docs.select(*partition_by, "document"), path, partition_by, fmt="text", rebalance=False)
     schema = T.StructType(
         [T.StructField("value", T.StringType())] + [T.StructField(c, T.StringType()) for c in partition_by]
     )
     stored = docs.sparkSession.read.schema(schema).text(path)
-    wanted = docs.select(*partition_by).distinct()
-    return stored.join(wanted, partition_by, "left_semi").select(*partition_by, F.col("value").alias("document"))
+    for column, value in written.items():
+        stored = stored.where(F.col(column) == F.lit(value))
+    return stored.select(*partition_by, F.col("value").alias("document"))
 
 
 def save_document(doc: DataFrame, path: str, report: str) -> DataFrame:
     """Save a one-row ``document`` frame as report ``report`` under ``path``; return ``document``."""
-    stored = save_documents(doc.select(F.lit(report).alias("report"), "document"), path, ["report"])
-    return stored.where(F.col("report") == F.lit(report)).select("document")
+    stored = save_documents(doc.select(F.lit(report).alias("report"), "document"), path, ["report"], {"report": report})
+    return stored.select("document")

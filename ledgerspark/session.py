@@ -15,7 +15,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerspark",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Session with the settings the reports are written for.
 
     AQE re-plans joins and coalesces or splits shuffle partitions at run time;
@@ -33,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "ledgerspark",
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (settings or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

@@ -47,11 +47,18 @@ def _each(action, names: list[str]) -> None:
             future.result()
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` under ``path``, replacing only the partitions present in ``df``."""
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
+                      rebalance: bool = True) -> None:
+    """Write ``df`` under ``path``, replacing only the partitions present in ``df``.
+
+    With ``rebalance`` rows are first spread by the partition columns, so each
+    partition is written by few tasks and a heavy one is split by adaptive
+    execution; a frame of a few rows skips that shuffle.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .format(fmt)
