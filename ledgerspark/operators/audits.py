@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import as_double, sum_or_zero
@@ -22,6 +22,21 @@ from ledgerspark.functions.months import first_day, is_month_label
 from ledgerspark.operators.profiling import union_all
 from ledgerspark.schemas import FACT_GRAINS, FINANCE_TABLES, MONTH_KEYED_AMOUNTS
 
+# Text labels that reports group or filter by exactly, so variants of one
+# label split groups (or, for account types, drop rows from Opex).
+LABEL_COLUMNS: tuple[tuple[str, str], ...] = (
+    ("accounts", "account_type"),
+    ("departments", "function"),
+    ("budget_lines", "version"),
+    ("gl_actuals", "currency_code"),
+    ("cloud_costs", "provider"),
+    ("cloud_costs", "env"),
+    ("marketing_spend", "channel"),
+    ("marketing_spend", "campaign_id"),
+    ("capex_plan", "asset_class"),
+    ("capex_plan", "status"),
+)
+
 MONTH_COLUMNS: tuple[tuple[str, str], ...] = (
     ("gl_actuals", "fiscal_month"),
     ("budget_lines", "fiscal_month"),
@@ -128,3 +143,32 @@ def late_posting_audit(gl_actuals: DataFrame, grace_days: int = 10) -> DataFrame
         as_double(sum_or_zero("amount_base")).alias("late_amount"),
         F.max("posted_at").alias("last_posted_at"),
     )
+
+
+def label_variant_audit(tables: Mapping[str, DataFrame],
+                        columns: Iterable[tuple[str, str]] = LABEL_COLUMNS) -> DataFrame:
+    """Labels that differ only in case or surrounding spaces from another label of the same column.
+
+    Two non-null labels are variants when ``lower(trim(label))`` is equal and
+    the stored text is not. One row per variant: ``table_name, column_name,
+    normalized_label, label, row_count`` (rows holding that exact text) and
+    ``variants`` (distinct texts sharing the normalized label). Each column is
+    first reduced to one row per distinct label, so the grouping by
+    normalized label works on a few rows per group.
+    """
+    parts = []
+    for name, column in columns:
+        per_label = (
+            tables[name].where(F.col(column).isNotNull())
+            .groupBy(F.col(column).alias("label"))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .withColumn("normalized_label", F.lower(F.trim("label")))
+        )
+        variants = F.count(F.lit(1)).over(Window.partitionBy("normalized_label"))
+        parts.append(
+            per_label.withColumn("variants", variants).where(F.col("variants") > 1).select(
+                F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
+                "normalized_label", "label", "row_count", "variants",
+            )
+        )
+    return union_all(parts)

@@ -151,6 +151,10 @@ def late_posting_audit(spark: SparkSession, tables_dir: str, grace_days: int = G
     return audits.late_posting_audit(load_tables(spark, tables_dir)["gl_actuals"], grace_days)
 
 
+def label_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.label_variant_audit(load_tables(spark, tables_dir))
+
+
 def calendar_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.calendar_gap_audit(load_tables(spark, tables_dir))
 

@@ -143,3 +143,11 @@ def test_catalog_reads_only_what_a_report_uses(spark, tmp_path):
     tables = TableCatalog(spark, str(tmp_path))
     assert tables.present("gl_actuals") is False
     assert len(tables) == 12 and list(tables)[0] == "accounts"
+
+
+def test_label_variants_by_case_and_spaces(spark):
+    tables = catalog(spark, accounts=[(1, "a", "Opex", None), (2, "b", "Opex", None), (3, "c", "opex ", None),
+                                      (4, "d", "COGS", None), (5, "e", None, None)])
+    got = sorted((r["label"], r["row_count"], r["variants"]) for r in
+                 rows(audits.label_variant_audit(tables, [("accounts", "account_type")])))
+    assert got == [("Opex", 2, 2), ("opex ", 1, 2)]
