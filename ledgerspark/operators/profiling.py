@@ -5,9 +5,10 @@ on the data: how many rows break them. Each profile is one union of
 per-table aggregates and runs as a single Spark job.
 
 Plan notes: column null counts take one pass per table (all ``count_if``
-expressions in one aggregate, then ``unpivot``). Reference checks aggregate
-the child column to (id, rows) first, so the anti join against the parent
-keys compares distinct ids, not fact rows.
+expressions in one aggregate, whose single row is then spread into one row
+per column). Reference checks aggregate the child column to (id, rows)
+first, so the join with the parent keys compares distinct ids, not fact
+rows.
 """
 
 from __future__ import annotations
@@ -47,28 +48,29 @@ def table_profile(tables: Mapping[str, DataFrame], names: Iterable[str] = FINANC
 
 
 def column_profile(tables: Mapping[str, DataFrame], names: Iterable[str] = FINANCE_TABLES) -> DataFrame:
-    """``table_name, column_name, position, data_type, is_key, null_count`` per column."""
+    """``table_name, column_name, position, data_type, is_key, null_count`` per column.
+
+    One aggregate per table counts the nulls of every column in a single
+    pass; the per-column rows are then produced from that one row, with
+    names, positions and types as literals, so no join is needed.
+    """
     parts = []
     for name in names:
         table = tables[name]
         fields = table.schema.fields
-        counts = table.agg(*[F.count_if(F.col(f"`{f.name}`").isNull()).alias(str(i)) for i, f in enumerate(fields)])
-        long = counts.unpivot([], [str(i) for i in range(len(fields))], "position", "null_count")
-        meta = table.sparkSession.createDataFrame(
-            [(str(i), i + 1, f.name, f.dataType.simpleString(), PRIMARY_KEYS.get(name) == f.name)
-             for i, f in enumerate(fields)],
-            "position string, ordinal int, column_name string, data_type string, is_key boolean",
-        )
-        parts.append(
-            long.join(meta, "position").select(
+        counts = table.agg(*[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"n{i}") for i, f in enumerate(fields)])
+        entries = F.array(*[
+            F.struct(
                 F.lit(name).alias("table_name"),
-                "column_name",
-                F.col("ordinal").alias("position"),
-                "data_type",
-                "is_key",
-                F.col("null_count").cast("bigint").alias("null_count"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(i + 1).alias("position"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.lit(PRIMARY_KEYS.get(name) == f.name).alias("is_key"),
+                F.col(f"n{i}").cast("bigint").alias("null_count"),
             )
-        )
+            for i, f in enumerate(fields)
+        ])
+        parts.append(counts.select(F.inline(entries)))
     return union_all(parts)
 
 
@@ -97,27 +99,34 @@ def primary_key_audit(tables: Mapping[str, DataFrame], keys: Mapping[str, str] =
 
 def foreign_key_audit(tables: Mapping[str, DataFrame],
                       references: Iterable[tuple[str, str, str, str]] = FOREIGN_KEYS) -> DataFrame:
-    """Per declared reference: child rows, null ids, orphan rows and distinct orphan ids."""
+    """Per declared reference: child rows, null ids, orphan rows and distinct orphan ids.
+
+    The child column is first counted per id, so the join with the parent's
+    distinct keys (a dimension, broadcast by the planner) compares ids, not
+    fact rows; one conditional aggregate then gives all four counts.
+    """
     parts = []
     for child, column, parent, parent_column in references:
         per_id = tables[child].groupBy(F.col(column).alias("_id")).agg(F.count(F.lit(1)).alias("rows"))
-        parent_ids = tables[parent].select(F.col(parent_column).alias("_id")).where(F.col("_id").isNotNull())
-        orphans = per_id.where(F.col("_id").isNotNull()).join(parent_ids.distinct(), "_id", "left_anti")
-        totals = per_id.agg(
+        parent_ids = (
+            tables[parent].select(F.col(parent_column).alias("_id")).where(F.col("_id").isNotNull())
+            .distinct().withColumn("_known", F.lit(True))
+        )
+        orphan = F.col("_id").isNotNull() & F.col("_known").isNull()
+        counts = per_id.join(parent_ids, "_id", "left").agg(
             F.sum("rows").alias("child_rows"),
             F.sum(F.when(F.col("_id").isNull(), F.col("rows"))).alias("null_rows"),
+            F.sum(F.when(orphan, F.col("rows"))).alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_ids"),
         )
-        orphan_totals = orphans.agg(F.sum("rows").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_ids"))
-        spark = tables[child].sparkSession
         parts.append(
-            spark.range(1).select(
+            counts.select(
                 F.lit(child).alias("child_table"),
                 F.lit(column).alias("child_column"),
                 F.lit(parent).alias("parent_table"),
                 F.lit(parent_column).alias("parent_column"),
-                *[F.coalesce(df.select(c).scalar(), F.lit(0)).cast("bigint").alias(c)
-                  for df, c in ((totals, "child_rows"), (totals, "null_rows"),
-                                (orphan_totals, "orphan_rows"), (orphan_totals, "orphan_ids"))],
+                *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                  for c in ("child_rows", "null_rows", "orphan_rows", "orphan_ids")],
             )
         )
     return union_all(parts)

@@ -240,12 +240,26 @@ def _scenarios(tables: Mapping[str, DataFrame], delays: list[int]) -> tuple[Data
     return starts, projection
 
 
+def runway_results(tables: Mapping[str, DataFrame],
+                   delays: Iterable[int]) -> dict[int, tuple[DataFrame, DataFrame]]:
+    """``{delay: (summary, projection)}``, all delays sharing one evaluation of cash and burn."""
+    chosen = _scenario_delays([0 if d is None else d for d in delays])
+    starts, projection = _scenarios(tables, chosen)
+    summary = _summarize(starts, projection, ["delay_days"])
+    shown = _display(projection, ["delay_days"])
+    return {
+        d: (
+            summary.where(F.col("delay_days") == d).select("current_cash", "monthly_burn", "runway_months"),
+            shown.where(F.col("delay_days") == d).drop("delay_days").orderBy("month"),
+        )
+        for d in chosen
+    }
+
+
 def runway_result(tables: Mapping[str, DataFrame], delay_days: int | None = 0) -> tuple[DataFrame, DataFrame]:
     """``(summary, projection)`` for one delay, sharing one evaluation of cash and burn."""
     delay = 0 if delay_days is None else int(delay_days)
-    starts, projection = _scenarios(tables, [delay])
-    summary = _summarize(starts, projection, ["delay_days"]).select("current_cash", "monthly_burn", "runway_months")
-    return summary, _display(projection, []).orderBy("month")
+    return runway_results(tables, [delay])[delay]
 
 
 def runway_projection_delayed(tables: Mapping[str, DataFrame], delay_days: int = 90) -> DataFrame:

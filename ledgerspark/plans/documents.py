@@ -59,7 +59,11 @@ def burn_json(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def runway_json(tables: Mapping[str, DataFrame], delay_days: int = 0) -> DataFrame:
     """Summary fields plus ``projection``, the month-ordered projection rows."""
-    summary, projection = runway_ops.runway_result(tables, delay_days)
+    return runway_document(*runway_ops.runway_result(tables, delay_days))
+
+
+def runway_document(summary: DataFrame, projection: DataFrame) -> DataFrame:
+    """The runway document from a one-row summary and its projection."""
     columns = ["month", "cash", "burn", "capex", "total_outflow"]
     rows = projection.agg(ordered_records(projection, [F.col("month")], columns).alias("projection"))
     return summary.select(
@@ -118,11 +122,13 @@ def report_documents(tables: Mapping[str, DataFrame], month: str, version: str,
     month outside the calendar gives ``{"rows": []}``.
     """
     require(month=month, version=version)
+    delay = 0 if delay_days is None else int(delay_days)
+    runways = runway_ops.runway_results(tables, [0, delay])
     parts = {
         "variance": variance_json_for_month(tables, month, version),
         "burn": burn_json(tables),
-        "runway": runway_json(tables, 0),
-        "runway_delayed": runway_json(tables, delay_days),
+        "runway": runway_document(*runways[0]),
+        "runway_delayed": runway_document(*runways[delay]),
         "breakdown": breakdown_json(tables, month),
         "kpi_slide": kpi_slide_json(tables, month),
     }
