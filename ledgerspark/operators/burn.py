@@ -74,19 +74,21 @@ def monthly_burn_by_function(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _monthly(tables).select("function", "fiscal_month", as_double("amount").alias("amount"))
 
 
-def burn_by_function(tables: Mapping[str, DataFrame]) -> DataFrame:
+def burn_by_function(tables: Mapping[str, DataFrame], ordered: bool = True) -> DataFrame:
     """``function, total_burn, month_count, avg_monthly_burn``, largest burn first.
 
-    Ties in ``total_burn`` are ordered by function text so the order is stable.
+    Ties in ``total_burn`` are ordered by function text so the order is stable;
+    ``ordered=False`` skips the sort for callers that order rows themselves.
     """
     monthly = _monthly(tables)
     summary = monthly.groupBy("function").agg(
         F.sum("amount").alias("total"),
         F.count(F.lit(1)).alias("month_count"),
     )
-    return summary.select(
+    report = summary.select(
         "function",
         as_double("total").alias("total_burn"),
         F.col("month_count").cast("bigint").alias("month_count"),
         (as_double("total") / F.col("month_count")).alias("avg_monthly_burn"),
-    ).orderBy(F.desc("total_burn"), "function")
+    )
+    return report.orderBy(F.desc("total_burn"), "function") if ordered else report

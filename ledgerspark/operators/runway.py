@@ -129,41 +129,50 @@ def _latest_bounds(cash_balances: DataFrame) -> dict[str, Column]:
     return {name: F.lit(row[name]).cast(dtype) for name, dtype in types.items()}
 
 
-def _latest_burn_totals(tables: Mapping[str, DataFrame], bounds: dict[str, Column]) -> dict[str, Column]:
-    """Undivided trailing totals ``L, P, C, M`` for the given window, as scalar subqueries."""
+COMPONENTS = ("ledger_opex", "payroll", "cloud", "marketing")
+
+
+def _latest_totals(tables: Mapping[str, DataFrame], bounds: dict[str, Column]) -> DataFrame:
+    """One row: ``current_cash`` and the undivided trailing totals ``L, P, C, M``.
+
+    Each part is a global aggregate over its own table (so it yields a row
+    even when nothing matches); the five one-row results are unioned and
+    folded into one row, which Spark evaluates as a single job.
+    """
     in_months = F.col("fiscal_month").between(bounds["first_month"], bounds["last_month"])
     in_days = F.col("pay_date").between(bounds["window_start"], bounds["as_of"])
-    return {
-        "ledger_opex": _opex_ledger(tables).where(in_months).agg(_total("amount_base")).scalar(),
-        "payroll": tables["payroll_runs"].where(in_days).agg(_payroll_total()).scalar(),
-        "cloud": tables["cloud_costs"].where(in_months).agg(_total("amount")).scalar(),
-        "marketing": tables["marketing_spend"].where(in_months).agg(_total("amount")).scalar(),
+    parts = {
+        "current_cash": tables["cash_balances"].where(F.col("date") == bounds["as_of"]).agg(_total("ending_cash")),
+        "ledger_opex": _opex_ledger(tables).where(in_months).agg(_total("amount_base")),
+        "payroll": tables["payroll_runs"].where(in_days).agg(_payroll_total()),
+        "cloud": tables["cloud_costs"].where(in_months).agg(_total("amount")),
+        "marketing": tables["marketing_spend"].where(in_months).agg(_total("amount")),
     }
+    rows = None
+    for name, part in parts.items():
+        row = part.toDF("v").select(F.lit(name).alias("part"), "v")
+        rows = row if rows is None else rows.unionByName(row)
+    return rows.agg(
+        *[F.sum(F.when(F.col("part") == name, F.col("v"))).cast(TOTAL).alias(name) for name in parts]
+    )
 
 
 def burn_components(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``ledger_opex, payroll, cloud, marketing, monthly_burn``: each trailing total / 3, unrounded."""
-    spark = tables["cash_balances"].sparkSession
-    totals = _latest_burn_totals(tables, _latest_bounds(tables["cash_balances"]))
-    row = spark.range(1).select(*[v.alias(k) for k, v in totals.items()])
-    parts = list(totals)
-    return row.select(
-        *[(as_double(k) / 3.0).alias(k) for k in parts],
-        (as_double(sum(F.col(k) for k in parts)) / 3.0).alias("monthly_burn"),
+    totals = _latest_totals(tables, _latest_bounds(tables["cash_balances"]))
+    return totals.select(
+        *[(as_double(k) / 3.0).alias(k) for k in COMPONENTS],
+        (as_double(sum(F.col(k) for k in COMPONENTS)) / 3.0).alias("monthly_burn"),
     )
 
 
 def _latest_start(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row: ``as_of, current_cash, total`` (total = 3 x monthly burn) at the latest date."""
-    cash = tables["cash_balances"]
-    spark = cash.sparkSession
-    bounds = _latest_bounds(cash)
-    cash_total = cash.where(F.col("date") == bounds["as_of"]).agg(_total("ending_cash")).scalar()
-    totals = _latest_burn_totals(tables, bounds)
-    return spark.range(1).select(
+    bounds = _latest_bounds(tables["cash_balances"])
+    return _latest_totals(tables, bounds).select(
         bounds["as_of"].alias("as_of"),
-        cash_total.cast(TOTAL).alias("current_cash"),
-        sum(totals.values()).cast(TOTAL).alias("total"),
+        F.col("current_cash"),
+        sum(F.col(k) for k in COMPONENTS).cast(TOTAL).alias("total"),
     )
 
 
@@ -242,7 +251,10 @@ def _scenarios(tables: Mapping[str, DataFrame], delays: list[int]) -> tuple[Data
 
 def runway_results(tables: Mapping[str, DataFrame],
                    delays: Iterable[int]) -> dict[int, tuple[DataFrame, DataFrame]]:
-    """``{delay: (summary, projection)}``, all delays sharing one evaluation of cash and burn."""
+    """``{delay: (summary, projection)}``, all delays sharing one evaluation of cash and burn.
+
+    Projections are not ordered; order them by ``month`` for display.
+    """
     chosen = _scenario_delays([0 if d is None else d for d in delays])
     starts, projection = _scenarios(tables, chosen)
     summary = _summarize(starts, projection, ["delay_days"])
@@ -250,14 +262,14 @@ def runway_results(tables: Mapping[str, DataFrame],
     return {
         d: (
             summary.where(F.col("delay_days") == d).select("current_cash", "monthly_burn", "runway_months"),
-            shown.where(F.col("delay_days") == d).drop("delay_days").orderBy("month"),
+            shown.where(F.col("delay_days") == d).drop("delay_days"),
         )
         for d in chosen
     }
 
 
 def runway_result(tables: Mapping[str, DataFrame], delay_days: int | None = 0) -> tuple[DataFrame, DataFrame]:
-    """``(summary, projection)`` for one delay, sharing one evaluation of cash and burn."""
+    """``(summary, projection)`` for one delay, sharing one evaluation of cash and burn (unordered)."""
     delay = 0 if delay_days is None else int(delay_days)
     return runway_results(tables, [delay])[delay]
 

@@ -94,7 +94,7 @@ def _guard(df: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return df.where(tables["gl_actuals"].exists() & tables["budget_lines"].exists() & tables["fiscal_days"].exists())
 
 
-def _variance(tables: Mapping[str, DataFrame], quarter: Column, version: str) -> DataFrame:
+def _variance(tables: Mapping[str, DataFrame], quarter: Column, version: str, ordered: bool = True) -> DataFrame:
     months = _months_of(tables["fiscal_days"], quarter)
     actuals = _sum_by_pair(tables["gl_actuals"].join(months, "fiscal_month", "left_semi"), PAIR, "actual")
     budget = _sum_by_pair(
@@ -107,8 +107,8 @@ def _variance(tables: Mapping[str, DataFrame], quarter: Column, version: str) ->
         F.coalesce("actual", F.lit(0)).alias("actual"),
         F.coalesce("budget", F.lit(0)).alias("budget"),
     )
-    report = _label(_guard(aligned, tables), tables["departments"], tables["accounts"])
-    return report.select(*REPORT_COLUMNS).orderBy(*PAIR)
+    report = _label(_guard(aligned, tables), tables["departments"], tables["accounts"]).select(*REPORT_COLUMNS)
+    return report.orderBy(*PAIR) if ordered else report
 
 
 def quarter_actuals(gl_actuals: DataFrame, fiscal_days: DataFrame, quarter: str) -> DataFrame:
@@ -127,18 +127,19 @@ def quarter_budget(budget_lines: DataFrame, fiscal_days: DataFrame, quarter: str
     return _sum_by_pair(budget, PAIR, "budget").select(*PAIR, as_double("budget").alias("budget"))
 
 
-def variance_report(tables: Mapping[str, DataFrame], quarter: str, version: str) -> DataFrame:
+def variance_report(tables: Mapping[str, DataFrame], quarter: str, version: str, ordered: bool = True) -> DataFrame:
     """Actual against budget for one quarter label and one exact budget version.
 
     Columns: ``dept_id, account_id, actual, budget, dept_name, function,
     cost_center, account_name, account_type, rollup_group, variance,
-    variance_pct``, ordered by ``dept_id, account_id``.
+    variance_pct``, ordered by ``dept_id, account_id`` unless ``ordered`` is
+    false (for callers that order or aggregate the rows themselves).
     """
     require(quarter=quarter, version=version)
-    return _variance(tables, F.lit(quarter), version)
+    return _variance(tables, F.lit(quarter), version, ordered)
 
 
-def variance_for_month(tables: Mapping[str, DataFrame], month: str, version: str) -> DataFrame:
+def variance_for_month(tables: Mapping[str, DataFrame], month: str, version: str, ordered: bool = True) -> DataFrame:
     """The variance report for the whole quarter containing ``month``.
 
     The quarter is that of the month's earliest calendar day, found by a
@@ -151,7 +152,7 @@ def variance_for_month(tables: Mapping[str, DataFrame], month: str, version: str
         .agg(F.min_by("fiscal_quarter", "date"))
         .scalar()
     )
-    return _variance(tables, quarter, version)
+    return _variance(tables, quarter, version, ordered)
 
 
 def variance_all_quarters(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -42,16 +42,16 @@ def variance_document(report: DataFrame) -> DataFrame:
 
 
 def variance_json(tables: Mapping[str, DataFrame], quarter: str, version: str) -> DataFrame:
-    return variance_document(variance_report(tables, quarter, version))
+    return variance_document(variance_report(tables, quarter, version, ordered=False))
 
 
 def variance_json_for_month(tables: Mapping[str, DataFrame], month: str, version: str) -> DataFrame:
-    return variance_document(variance_for_month(tables, month, version))
+    return variance_document(variance_for_month(tables, month, version, ordered=False))
 
 
 def burn_json(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``{"functions": [...]}`` in the report's order, largest burn first."""
-    report = burn_by_function(tables)
+    report = burn_by_function(tables, ordered=False)
     columns = ["function", "total_burn", "month_count", "avg_monthly_burn"]
     functions = ordered_records(report, [-F.col("total_burn"), F.col("function")], columns)
     return report.agg(functions.alias("functions")).select(to_document("functions").alias("document"))
