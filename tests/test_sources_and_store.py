@@ -151,3 +151,18 @@ def test_label_variants_by_case_and_spaces(spark):
     got = sorted((r["label"], r["row_count"], r["variants"]) for r in
                  rows(audits.label_variant_audit(tables, [("accounts", "account_type")])))
     assert got == [("Opex", 2, 2), ("opex ", 1, 2)]
+
+
+def test_reports_read_from_the_store_match_and_prune(spark, sf0001, tmp_path):
+    from ledgerspark.operators import spend, variance
+
+    raw = load_tables(spark, sf0001)
+    store.fact_store_by_month(raw, str(tmp_path / "store")).collect()
+    stored = load_tables(spark, sf0001, overrides=store.open_fact_store(spark, str(tmp_path / "store")))
+    assert stored["gl_actuals"].schema == raw["gl_actuals"].schema
+    assert variance.variance_report(stored, "Q1", "BUDGET_2024").collect() == \
+        variance.variance_report(raw, "Q1", "BUDGET_2024").collect()
+    detail = spend.cloud_detail(stored["cloud_costs"], "2024-02")
+    assert sorted(detail.collect()) == sorted(spend.cloud_detail(raw["cloud_costs"], "2024-02").collect())
+    text = detail._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(fiscal_month" in text and "(fiscal_month" in text
