@@ -13,6 +13,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from ledgerspark.plans import jobs
 from ledgerspark.session import build_session
 
@@ -50,13 +52,15 @@ def main(argv: list[str] | None = None) -> int:
     if not args.tables:
         parser.error("--tables is required")
     params = dict(item.split("=", 1) for item in args.param)
+    existing = SparkSession.getActiveSession()
     spark = build_session(args.master)
     result = table[args.job](spark, args.tables, **{k: _value(v) for k, v in params.items()})
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:
         result.show(50, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 

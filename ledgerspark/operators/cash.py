@@ -92,6 +92,6 @@ def stale_bank_accounts(cash_balances: DataFrame) -> DataFrame:
     return stale.select(
         "bank_account_id",
         "last_date",
-        as_double("last_ending_cash").alias("last_ending_cash"),
+        as_double(F.coalesce("last_ending_cash", F.lit(0))).alias("last_ending_cash"),
         F.datediff(as_of, F.col("last_date")).cast("int").alias("days_behind"),
     )
