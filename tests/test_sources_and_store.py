@@ -160,8 +160,10 @@ def test_reports_read_from_the_store_match_and_prune(spark, sf0001, tmp_path):
     store.fact_store_by_month(raw, str(tmp_path / "store")).collect()
     stored = load_tables(spark, sf0001, overrides=store.open_fact_store(spark, str(tmp_path / "store")))
     assert stored["gl_actuals"].schema == raw["gl_actuals"].schema
-    assert variance.variance_report(stored, "Q1", "BUDGET_2024").collect() == \
-        variance.variance_report(raw, "Q1", "BUDGET_2024").collect()
+    report = variance.variance_report(stored, "Q1", "BUDGET_2024")
+    assert report.collect() == variance.variance_report(raw, "Q1", "BUDGET_2024").collect()
+    # The quarter's months prune the ledger and budget partitions at run time.
+    assert report._jdf.queryExecution().executedPlan().toString().count("dynamicpruningexpression(fiscal_month") >= 2
     detail = spend.cloud_detail(stored["cloud_costs"], "2024-02")
     assert sorted(detail.collect()) == sorted(spend.cloud_detail(raw["cloud_costs"], "2024-02").collect())
     text = detail._jdf.queryExecution().executedPlan().toString()
