@@ -17,9 +17,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.frames import union_all
 from ledgerspark.functions.money import as_double, sum_or_zero
 from ledgerspark.functions.months import first_day, is_month_label
-from ledgerspark.operators.profiling import union_all
 from ledgerspark.schemas import FACT_GRAINS, FINANCE_TABLES, MONTH_KEYED_AMOUNTS
 
 # Text labels that reports group or filter by exactly, so variants of one

@@ -18,17 +18,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.frames import union_all
 from ledgerspark.schemas import FINANCE_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, TABLE_KIND
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    parts = list(parts)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def table_profile(tables: Mapping[str, DataFrame], names: Iterable[str] = FINANCE_TABLES) -> DataFrame:
     """``table_name, kind, row_count, column_count, column_names, is_empty`` per table."""
     parts = []

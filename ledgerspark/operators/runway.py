@@ -42,6 +42,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.frames import union_all
 from ledgerspark.functions.money import as_double, cents, sum_or_zero
 from ledgerspark.functions.months import checked_first_day, month_after, month_of, shift_month_label
 from ledgerspark.operators.burn import opex_account_ids
@@ -148,10 +149,7 @@ def _latest_totals(tables: Mapping[str, DataFrame], bounds: dict[str, Column]) -
         "cloud": tables["cloud_costs"].where(in_months).agg(_total("amount")),
         "marketing": tables["marketing_spend"].where(in_months).agg(_total("amount")),
     }
-    rows = None
-    for name, part in parts.items():
-        row = part.toDF("v").select(F.lit(name).alias("part"), "v")
-        rows = row if rows is None else rows.unionByName(row)
+    rows = union_all(part.toDF("v").select(F.lit(name).alias("part"), "v") for name, part in parts.items())
     return rows.agg(
         *[F.sum(F.when(F.col("part") == name, F.col("v"))).cast(TOTAL).alias(name) for name in parts]
     )

@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.frames import union_all
 from ledgerspark.functions.money import as_double, cents, sum_or_zero
 
 CLOUD_KEYS = ["provider", "service", "env"]
@@ -106,10 +107,7 @@ def cloud_marketing_breakdown(tables: Mapping[str, DataFrame], month: str) -> Da
         _shape(totals.select(F.col("total_cloud").alias("amount")), "cloud", "total", []),
         _shape(totals.select(F.col("total_marketing").alias("amount")), "marketing", "total", []),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(parts)
 
 
 def breakdown_all_months(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -133,7 +131,4 @@ def breakdown_all_months(tables: Mapping[str, DataFrame]) -> DataFrame:
         _shape(totals.select("fiscal_month", cents(F.coalesce("marketing", F.lit(0))).alias("amount")),
                "marketing", "total", month),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(parts)

@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.frames import union_all
 from ledgerspark.operators import kpi as kpi_ops
 from ledgerspark.operators import runway as runway_ops
 from ledgerspark.operators import spend as spend_ops
@@ -97,8 +98,8 @@ def breakdown_json(tables: Mapping[str, DataFrame], month: str) -> DataFrame:
 def kpi_slide_json(tables: Mapping[str, DataFrame], month: str) -> DataFrame:
     """``month``, ``kpis``, ``key_metrics`` (label to value, target, status) and ``narrative``."""
     card = kpi_ops.kpi_scorecard(tables, month)
-    card_columns = ["fiscal_month", "kpi_id", "value", "notes", "target_value", "traffic_light_thresholds", "status"]
-    kpis = card.agg(ordered_records(card, [F.col("kpi_id"), F.col("value"), F.col("target_value")], card_columns))
+    order = [F.col("kpi_id"), F.col("value"), F.col("target_value")]
+    kpis = card.agg(ordered_records(card, order, kpi_ops.SCORECARD_COLUMNS))
     metrics = kpi_ops.kpi_key_metrics(tables, month)
     key_metrics = metrics.agg(
         F.map_from_entries(F.collect_list(F.struct("label", F.struct("value", "target", "status"))))
@@ -132,8 +133,4 @@ def report_documents(tables: Mapping[str, DataFrame], month: str, version: str,
         "breakdown": breakdown_json(tables, month),
         "kpi_slide": kpi_slide_json(tables, month),
     }
-    out = None
-    for name, doc in parts.items():
-        row = doc.select(F.lit(name).alias("report"), "document")
-        out = row if out is None else out.unionByName(row)
-    return out
+    return union_all(doc.select(F.lit(name).alias("report"), "document") for name, doc in parts.items())

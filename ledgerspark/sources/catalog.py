@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerspark.frames import union_all
 from ledgerspark.schemas import FINANCE_TABLES, SCHEMAS
 
 # Stored column names accepted in place of a declared one.
@@ -168,11 +169,4 @@ def source_scan(catalog: TableCatalog, names: Iterable[str] = FINANCE_TABLES) ->
                 F.lit(len(table.columns)).cast("int").alias("column_count"),
             )
         )
-    return _union_all(parts)
-
-
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(parts)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.operators.profiling import union_all
+from ledgerspark.frames import union_all
 from ledgerspark.schemas import SCHEMAS
 from ledgerspark.sources.catalog import conform, list_table_paths
 
