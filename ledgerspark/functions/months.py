@@ -37,13 +37,14 @@ def checked_first_day(label: Column, what: str) -> Column:
     ).otherwise(F.raise_error(F.concat(F.lit(f"malformed {what}: "), F.coalesce(label, F.lit("null")))))
 
 
-def shift_month_label(label: Column, days: int) -> Column:
+def shift_month_label(label: Column, days: int | Column, what: str = "month label") -> Column:
     """Month of (first day of ``label`` + ``days`` days), for ``days > 0``.
 
     April plus 90 days is June. Labels that are null or malformed fail the
-    query, because the shifted month would be undefined.
+    query (the error names ``what``), because the shifted month would be
+    undefined.
     """
-    return month_of(F.date_add(checked_first_day(label, "month label"), days))
+    return month_of(F.date_add(checked_first_day(label, what), days))
 
 
 def month_after(date_col: Column, n: Column) -> Column:

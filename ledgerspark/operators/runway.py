@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.frames import union_all
 from ledgerspark.functions.money import as_double, cents, sum_or_zero
-from ledgerspark.functions.months import checked_first_day, month_after, month_of, shift_month_label
+from ledgerspark.functions.months import month_after, month_of, shift_month_label
 from ledgerspark.operators.burn import opex_account_ids
 from ledgerspark.operators.cash import LOOKBACK_MONTHS
 
@@ -76,7 +76,9 @@ def capex_delayed(capex_plan: DataFrame, delay_days: int = 90) -> DataFrame:
     """
     if delay_days is None or delay_days <= 0:
         return capex_plan
-    return capex_plan.withColumn("planned_month", shift_month_label(F.col("planned_month"), int(delay_days)))
+    return capex_plan.withColumn(
+        "planned_month", shift_month_label(F.col("planned_month"), int(delay_days), "planned_month")
+    )
 
 
 def capex_by_month(capex_plan: DataFrame) -> DataFrame:
@@ -92,7 +94,9 @@ def _capex_by_scenario(capex_plan: DataFrame, delays: list[int]) -> DataFrame:
     """``delay_days, month, capex`` for every scenario delay, in one pass over the plan."""
     plan = capex_plan.select("planned_month", "planned_amount",
                              F.explode(F.array(*[F.lit(d) for d in delays])).alias("delay_days"))
-    shifted = F.when(F.col("delay_days") > 0, _shift_by(F.col("planned_month"), F.col("delay_days"))).otherwise(
+    shifted = F.when(
+        F.col("delay_days") > 0, shift_month_label(F.col("planned_month"), F.col("delay_days"), "planned_month")
+    ).otherwise(
         F.col("planned_month")
     )
     return (
@@ -103,10 +107,6 @@ def _capex_by_scenario(capex_plan: DataFrame, delays: list[int]) -> DataFrame:
     )
 
 
-def _shift_by(label: Column, days: Column) -> Column:
-    return month_of(F.date_add(checked_first_day(label, "planned_month"), days))
-
-
 # --- Burn --------------------------------------------------------------------
 
 def _latest_bounds(cash_balances: DataFrame) -> dict[str, Column]:
