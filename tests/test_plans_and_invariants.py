@@ -106,3 +106,24 @@ def test_breakdown_total_is_detail_plus_rows_with_null_keys(spark, sf001):
         F.coalesce(F.sum(F.when(keyless, F.col("amount"))), F.lit(0)).cast("double").alias("dropped"))
     rows = shown.join(dropped, "fiscal_month", "full").collect()
     assert rows and all(r["total"] == pytest.approx(r["detail"] + r["dropped"], abs=1e-6) for r in rows)
+
+
+def test_hot_department_is_combined_before_the_shuffle(spark):
+    """A department holding a third of the ledger is summed map-side, before any exchange."""
+    from tests.tables import budget, catalog, days, ledger
+
+    hot = [ledger("2024-01", 301, 7100, 1) for _ in range(300)]
+    rest = [ledger("2024-01", 301, d, 1) for d in range(600)]
+    tables = catalog(spark, fiscal_days=days("2024-01-01", "2024-01-02", "2024-01", "Q1"),
+                     accounts=[(301, "Opex", "Opex", "Opex")],
+                     departments=[(1, 7100, "Shared", "CC", "vp", "G&A")],
+                     gl_actuals=hot + rest, budget_lines=[budget("2024-01", 301, 7100, 5)])
+    report = variance.variance_report(tables, "Q1", "BUDGET_2024")
+    got = {r["dept_id"]: r["actual"] for r in report.collect()}
+    assert got[7100] == 300.0 and len(got) == 601
+    text = plan(report)
+    assert "partial_sum" in text
+    for df in (report, burn.burn_by_function(tables)):
+        lines = plan(df).splitlines()
+        exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(dept_id" in line]
+        assert exchanges and all("partial_" in lines[i + 1] for i in exchanges)
