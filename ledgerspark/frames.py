@@ -6,8 +6,28 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension-side frame (chart of accounts, departments, calendar
+# months, KPI names) that is broadcast to every task; anything larger is
+# joined by a shuffle instead.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, keeping repeats (SQL ``UNION ALL``)."""
     return reduce(DataFrame.unionByName, list(parts))
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The size is checked with a ``LIMIT max_rows + 1`` count, a small job over
+    a dimension-sized input, so the broadcast never grows with the facts and
+    does not depend on size statistics the source may lack (rows built in
+    memory, JDBC tables). Beyond the limit the planner picks a shuffled join,
+    with adaptive execution splitting skewed keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

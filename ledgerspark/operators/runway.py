@@ -42,7 +42,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.frames import union_all
+from ledgerspark.frames import small_side, union_all
 from ledgerspark.functions.money import as_double, cents, sum_or_zero
 from ledgerspark.functions.months import month_after, month_of, shift_month_label
 from ledgerspark.operators.burn import opex_account_ids
@@ -64,7 +64,7 @@ def _payroll_total() -> Column:
 
 def _opex_ledger(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Ledger rows on accounts typed exactly ``Opex``; none when the chart is empty."""
-    return tables["gl_actuals"].join(opex_account_ids(tables["accounts"]), "account_id", "left_semi")
+    return tables["gl_actuals"].join(small_side(opex_account_ids(tables["accounts"])), "account_id", "left_semi")
 
 
 # --- CapEx -------------------------------------------------------------------

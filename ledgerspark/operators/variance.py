@@ -27,6 +27,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.frames import small_side
 from ledgerspark.functions.money import as_double, sum_or_zero
 from ledgerspark.operators.calendar import fiscal_calendar
 
@@ -46,7 +47,7 @@ def require(**params: object) -> None:
 
 
 def _months_of(fiscal_days: DataFrame, quarter: Column) -> DataFrame:
-    return fiscal_calendar(fiscal_days).where(F.col("fiscal_quarter") == quarter).select("fiscal_month")
+    return small_side(fiscal_calendar(fiscal_days).where(F.col("fiscal_quarter") == quarter).select("fiscal_month"))
 
 
 def _sum_by_pair(fact: DataFrame, keys: list[str], alias: str) -> DataFrame:
@@ -68,8 +69,8 @@ def accounts_dim(accounts: DataFrame) -> DataFrame:
 
 
 def _label(aligned: DataFrame, departments: DataFrame, accounts: DataFrame) -> DataFrame:
-    labelled = aligned.join(departments_dim(departments), "dept_id", "left").join(
-        accounts_dim(accounts), "account_id", "left"
+    labelled = aligned.join(small_side(departments_dim(departments)), "dept_id", "left").join(
+        small_side(accounts_dim(accounts)), "account_id", "left"
     )
     actual = as_double("actual")
     budget = as_double("budget")
@@ -171,7 +172,7 @@ def variance_all_quarters(tables: Mapping[str, DataFrame]) -> DataFrame:
     The expansion, which produces most of the output, happens after the
     shuffle instead of being sent through it.
     """
-    calendar = fiscal_calendar(tables["fiscal_days"]).where(F.col("fiscal_quarter").isNotNull())
+    calendar = small_side(fiscal_calendar(tables["fiscal_days"]).where(F.col("fiscal_quarter").isNotNull()))
     budget_lines = tables["budget_lines"].where(F.col("version").isNotNull())
     versions = budget_lines.agg(F.array_sort(F.collect_set("version"))).scalar()
     keys = ["fiscal_quarter", *PAIR]
