@@ -19,15 +19,19 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, list(parts))
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def small_side(df: DataFrame, source: DataFrame | None = None, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
 
-    The size is checked with a ``LIMIT max_rows + 1`` count, a small job over
-    a dimension-sized input, so the broadcast never grows with the facts and
-    does not depend on size statistics the source may lack (rows built in
-    memory, JDBC tables). Beyond the limit the planner picks a shuffled join,
-    with adaptive execution splitting skewed keys.
+    The size is checked with a ``LIMIT max_rows + 1`` count, a small job that
+    stops reading once the limit is passed, so the broadcast never grows with
+    the facts and does not depend on size statistics the source may lack
+    (rows built in memory, JDBC tables). ``source`` is the table ``df`` is
+    filtered, projected or de-duplicated from: ``df`` has no more rows than
+    it, so counting it bounds ``df`` without evaluating ``df``'s own plan.
+    Beyond the limit the planner picks a shuffled join, with adaptive
+    execution splitting skewed keys.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if source is None else source
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

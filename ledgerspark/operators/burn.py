@@ -45,7 +45,7 @@ def opex_ledger_lines(gl_actuals: DataFrame, accounts: DataFrame) -> DataFrame:
     accounts is empty, in which case every ledger row is returned.
     """
     flagged = gl_actuals.join(
-        small_side(opex_account_ids(accounts).withColumn("_opex", F.lit(True))), "account_id", "left"
+        small_side(opex_account_ids(accounts).withColumn("_opex", F.lit(True)), accounts), "account_id", "left"
     )
     keep = F.col("_opex").isNotNull() | ~accounts.exists()
     return flagged.where(keep).select(*gl_actuals.columns)
@@ -57,7 +57,7 @@ def _with_function(rows: DataFrame, departments: DataFrame) -> DataFrame:
         .select("dept_id", F.col("function").alias("_function"))
         .dropDuplicates(["dept_id"])
     )
-    joined = rows.join(small_side(functions), "dept_id", "left")
+    joined = rows.join(small_side(functions, departments), "dept_id", "left")
     function = F.when(~departments.exists(), F.lit(UNKNOWN_FUNCTION)).otherwise(F.col("_function"))
     return joined.withColumn("function", function).drop("_function")
 

@@ -87,7 +87,7 @@ def _labels(card: DataFrame, definitions: DataFrame) -> DataFrame:
         .dropDuplicates(["kpi_id"])
     )
     label = F.coalesce(F.col("_name"), F.concat(F.lit("KPI_"), F.col("kpi_id").cast("string")))
-    return card.join(small_side(names), "kpi_id", "left").withColumn("label", label).drop("_name")
+    return card.join(small_side(names, definitions), "kpi_id", "left").withColumn("label", label).drop("_name")
 
 
 def kpi_key_metrics(tables: Mapping[str, DataFrame], month: str) -> DataFrame:

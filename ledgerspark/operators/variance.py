@@ -47,7 +47,8 @@ def require(**params: object) -> None:
 
 
 def _months_of(fiscal_days: DataFrame, quarter: Column) -> DataFrame:
-    return small_side(fiscal_calendar(fiscal_days).where(F.col("fiscal_quarter") == quarter).select("fiscal_month"))
+    months = fiscal_calendar(fiscal_days).where(F.col("fiscal_quarter") == quarter).select("fiscal_month")
+    return small_side(months, fiscal_days)
 
 
 def _sum_by_pair(fact: DataFrame, keys: list[str], alias: str) -> DataFrame:
@@ -69,8 +70,8 @@ def accounts_dim(accounts: DataFrame) -> DataFrame:
 
 
 def _label(aligned: DataFrame, departments: DataFrame, accounts: DataFrame) -> DataFrame:
-    labelled = aligned.join(small_side(departments_dim(departments)), "dept_id", "left").join(
-        small_side(accounts_dim(accounts)), "account_id", "left"
+    labelled = aligned.join(small_side(departments_dim(departments), departments), "dept_id", "left").join(
+        small_side(accounts_dim(accounts), accounts), "account_id", "left"
     )
     actual = as_double("actual")
     budget = as_double("budget")
@@ -172,7 +173,9 @@ def variance_all_quarters(tables: Mapping[str, DataFrame]) -> DataFrame:
     The expansion, which produces most of the output, happens after the
     shuffle instead of being sent through it.
     """
-    calendar = small_side(fiscal_calendar(tables["fiscal_days"]).where(F.col("fiscal_quarter").isNotNull()))
+    calendar = small_side(
+        fiscal_calendar(tables["fiscal_days"]).where(F.col("fiscal_quarter").isNotNull()), tables["fiscal_days"]
+    )
     budget_lines = tables["budget_lines"].where(F.col("version").isNotNull())
     versions = budget_lines.agg(F.array_sort(F.collect_set("version"))).scalar()
     keys = ["fiscal_quarter", *PAIR]
