@@ -1,5 +1,8 @@
 """Small finance tables built inside tests.
 
+All rows built here (departments, accounts, amounts, dates) are made up for
+the tests and describe no real organisation.
+
 ``catalog(spark, **rows)`` builds a catalog from lists of row tuples in the
 declared column order; any table not given is empty. Amounts may be given
 as numbers and are cast to the declared decimal types.

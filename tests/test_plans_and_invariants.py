@@ -1,5 +1,7 @@
 """Plan shapes the reports rely on at scale, and invariants that hold on real tables."""
 
+# Rows built in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import inspect

@@ -1,5 +1,7 @@
 """Loading, storing, saving documents, profiles and audits."""
 
+# Rows built in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Incremental loading of new ledger files."""
 
+# Rows built in these tests are made up for the tests.
+
 from __future__ import annotations
 
 from ledgerspark.schemas import SCHEMAS
