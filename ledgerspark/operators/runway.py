@@ -64,7 +64,8 @@ def _payroll_total() -> Column:
 
 def _opex_ledger(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Ledger rows on accounts typed exactly ``Opex``; none when the chart is empty."""
-    return tables["gl_actuals"].join(small_side(opex_account_ids(tables["accounts"]), tables["accounts"]), "account_id", "left_semi")
+    opex_ids = small_side(opex_account_ids(tables["accounts"]), tables["accounts"])
+    return tables["gl_actuals"].join(opex_ids, "account_id", "left_semi")
 
 
 # --- CapEx -------------------------------------------------------------------
