@@ -178,14 +178,19 @@ def _latest_start(tables: Mapping[str, DataFrame]) -> DataFrame:
 # --- Projection --------------------------------------------------------------
 
 def _project(starts: DataFrame, capex: DataFrame, keys: list[str], capex_keys: list[str]) -> DataFrame:
-    """Projection rows per scenario key: ``keys..., n, month, cash, burn, capex, total_outflow``.
+    """Projection rows per scenario key, carrying the key's start figures.
 
     ``starts`` holds ``keys..., as_of, current_cash, total``; ``capex`` holds
-    ``capex_keys..., month, capex``. Money columns stay decimal here.
+    ``capex_keys..., month, capex``. A key without a projection (no cash rows
+    or zero burn) keeps one row with a null ``n``, so the summary can be
+    taken from this frame alone and the start figures are evaluated once.
+    Money columns stay decimal here.
     """
-    spine = starts.where(F.col("as_of").isNotNull() & (F.col("total") != 0)).select(
-        *keys, "as_of", "current_cash", "total",
-        F.explode(F.sequence(F.lit(1), F.lit(HORIZON_MONTHS))).alias("n"),
+    active = F.col("as_of").isNotNull() & (F.col("total") != 0)
+    carried = [c for c in ("as_of", "current_cash", "total") if c not in keys]
+    spine = starts.select(
+        *keys, *carried,
+        F.explode_outer(F.when(active, F.sequence(F.lit(1), F.lit(HORIZON_MONTHS)))).alias("n"),
     ).withColumn("month", month_after(F.col("as_of"), F.col("n")))
     rows = spine.join(capex, [*capex_keys, "month"], "left").withColumn(
         "capex", F.coalesce(F.col("capex"), F.lit(0)).cast(TOTAL)
@@ -201,6 +206,7 @@ def _project(starts: DataFrame, capex: DataFrame, keys: list[str], capex_keys: l
     )
     return kept.select(
         *keys,
+        *carried,
         "n",
         "month",
         cents(F.col("thrice_cash") / 3).alias("cash"),
@@ -210,25 +216,35 @@ def _project(starts: DataFrame, capex: DataFrame, keys: list[str], capex_keys: l
     )
 
 
-def _summarize(starts: DataFrame, projection: DataFrame, keys: list[str]) -> DataFrame:
-    counts = projection.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    joined = starts.join(counts, keys, "left")
+def _summarize(projection: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: ``as_of, current_cash, monthly_burn, runway_months, final_month, final_cash``."""
+    carried = [F.max("as_of").alias("as_of")] if "as_of" not in keys else []
+    per_key = projection.groupBy(*keys).agg(
+        *carried,
+        F.max("current_cash").alias("current_cash"),
+        F.max("total").alias("total"),
+        F.count("n").alias("_rows"),
+        F.max_by("month", "n").alias("final_month"),
+        F.max_by("cash", "n").alias("final_cash"),
+    )
     runway = (
         F.when(F.col("as_of").isNull(), F.lit(0.0))
         .when(F.col("total") == 0, F.when(F.col("current_cash") > 0, F.lit(float("inf"))).otherwise(F.lit(0.0)))
-        .otherwise(F.coalesce(F.col("_rows"), F.lit(0)).cast("double"))
+        .otherwise(F.col("_rows").cast("double"))
     )
-    return joined.select(
+    return per_key.select(
         *keys,
-        "as_of",
+        *(["as_of"] if "as_of" not in keys else []),
         as_double(cents("current_cash")).alias("current_cash"),
         as_double(cents(F.col("total") / 3)).alias("monthly_burn"),
         runway.alias("runway_months"),
+        "final_month",
+        as_double("final_cash").alias("final_cash"),
     )
 
 
 def _display(projection: DataFrame, keys: list[str]) -> DataFrame:
-    return projection.select(
+    return projection.where(F.col("n").isNotNull()).select(
         *keys, "month", *[as_double(c).alias(c) for c in ("cash", "burn", "capex", "total_outflow")]
     )
 
@@ -241,11 +257,10 @@ def _scenario_delays(delays: Iterable[int] | None) -> list[int]:
     return chosen
 
 
-def _scenarios(tables: Mapping[str, DataFrame], delays: list[int]) -> tuple[DataFrame, DataFrame]:
+def _scenarios(tables: Mapping[str, DataFrame], delays: list[int]) -> DataFrame:
     starts = _latest_start(tables).select("*", F.explode(F.array(*[F.lit(d) for d in delays])).alias("delay_days"))
     capex = _capex_by_scenario(tables["capex_plan"], delays)
-    projection = _project(starts, capex, ["delay_days"], ["delay_days"])
-    return starts, projection
+    return _project(starts, capex, ["delay_days"], ["delay_days"])
 
 
 def runway_results(tables: Mapping[str, DataFrame],
@@ -255,8 +270,8 @@ def runway_results(tables: Mapping[str, DataFrame],
     Projections are not ordered; order them by ``month`` for display.
     """
     chosen = _scenario_delays([0 if d is None else d for d in delays])
-    starts, projection = _scenarios(tables, chosen)
-    summary = _summarize(starts, projection, ["delay_days"])
+    projection = _scenarios(tables, chosen)
+    summary = _summarize(projection, ["delay_days"])
     shown = _display(projection, ["delay_days"])
     return {
         d: (
@@ -276,8 +291,7 @@ def runway_result(tables: Mapping[str, DataFrame], delay_days: int | None = 0) -
 def runway_projection_delayed(tables: Mapping[str, DataFrame], delay_days: int = 90) -> DataFrame:
     """``month, cash, burn, capex, total_outflow`` with every CapEx row slipped ``delay_days``."""
     delay = 0 if delay_days is None else int(delay_days)
-    _, projection = _scenarios(tables, [delay])
-    return _display(projection, []).orderBy("month")
+    return _display(_scenarios(tables, [delay]), []).orderBy("month")
 
 
 def runway_projection(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -291,8 +305,8 @@ def runway_summary(tables: Mapping[str, DataFrame], delay_days: int | None = 0)
     A missing delay counts as 0.
     """
     delay = 0 if delay_days is None else int(delay_days)
-    starts, projection = _scenarios(tables, [delay])
-    return _summarize(starts, projection, ["delay_days"]).select("current_cash", "monthly_burn", "runway_months")
+    summary = _summarize(_scenarios(tables, [delay]), ["delay_days"])
+    return summary.select("current_cash", "monthly_burn", "runway_months")
 
 
 def runway_delay_scenarios(tables: Mapping[str, DataFrame], delays: Iterable[int] | None = None) -> DataFrame:
@@ -302,15 +316,9 @@ def runway_delay_scenarios(tables: Mapping[str, DataFrame], delays: Iterable[int
     read once and expanded to one copy per delay before aggregation.
     """
     chosen = _scenario_delays(delays)
-    starts, projection = _scenarios(tables, chosen)
-    summary = _summarize(starts, projection, ["delay_days"])
-    final = projection.groupBy("delay_days").agg(
-        F.max_by("month", "n").alias("final_month"),
-        as_double(F.max_by("cash", "n")).alias("final_cash"),
-    )
+    summary = _summarize(_scenarios(tables, chosen), ["delay_days"])
     return (
-        summary.join(final, "delay_days", "left")
-        .select(
+        summary.select(
             F.col("delay_days").cast("int").alias("delay_days"),
             "current_cash", "monthly_burn", "runway_months", "final_month", "final_cash",
         )
@@ -383,6 +391,6 @@ def runway_history(tables: Mapping[str, DataFrame], delay_days: int | None = 0)
         .agg(_total("planned_amount").alias("capex"))
     )
     projection = _project(starts, capex, ["as_of"], [])
-    return _summarize(starts, projection, ["as_of"]).select(
+    return _summarize(projection, ["as_of"]).select(
         "as_of", "current_cash", "monthly_burn", "runway_months"
     ).orderBy("as_of")
