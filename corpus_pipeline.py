@@ -8,16 +8,38 @@ repeats finished stages.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import mixing, near_duplicates
+from ledgerspark.llm import byte_pairs, language, mixing, near_duplicates, pseudonyms
 from ledgerspark.llm.tables import read_table
 from ledgerspark.session import shared_dir
 
 
+# An example; a corpus that leaves the house needs a key of its own, kept secret.
+PSEUDONYM_KEY = "example key"
+# Texts whose n-grams match no learned language better than this are in none of them.
+LEAST_LANGUAGE_SCORE = 0.1
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents written in one of the languages that label the corpus.
+
+    Texts without a letter, null ones included, and texts unlike every language
+    go. A missing ``lang`` is filled in; a given one is left as it is. When no
+    row has a ``lang``, nothing can be told apart and all documents stay.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs
+    found = language.identify(docs, profiles)
+    known = found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
@@ -29,14 +51,29 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return named.unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents with pseudonyms in place of personal data."""
+    return pseudonyms.pseudonymize(docs, PSEUDONYM_KEY)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources come near their target weights."""
     return mixing.repeat_documents(docs)
 
 
+def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``(doc_id, ids, n_tokens, decoded_sha256)``: each text's token ids, and a digest of what they decode to."""
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS_FILE))
+    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
 STAGES = [
+    ("language", keep_known_languages),
     ("near duplicates", drop_copies),
+    ("personal data", mask_personal_data),
     ("source mix", mix_sources),
+    ("token ids", encode_texts),
 ]
 
 
