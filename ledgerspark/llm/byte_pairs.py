@@ -54,6 +54,7 @@ SELECT first * 4294967296 + second AS pair, id, coalesce(next > id, true) AS cal
 FROM cuts LEFT JOIN followed ON part = id
 """
 
+# The lowest pair of a word is found as one number: its id, whether it is calm, and its place, from high bits to low.
 # In long words all places of the pair are merged at once: from each run of overlapping places, every second one.
 ENCODE_WORDS = """
 WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
@@ -63,20 +64,22 @@ WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
         ELSE flatten(list_transform(places, lambda p, i: tokens[CASE WHEN i = 1 THEN 1 ELSE places[i - 1] + 2 END:p - 1] || [id]))
             || tokens[places[-1] + 2:] END
     FROM (
-        SELECT word, tokens, id, place, CASE WHEN all_places IS NOT NULL THEN
+        SELECT *, CASE WHEN runs IS NOT NULL THEN
             list_filter(all_places, lambda p, i: (i - list_position(runs, p - i)) % 2 = 0) END AS places
         FROM (
             SELECT *, CASE WHEN all_places IS NOT NULL THEN list_transform(all_places, lambda p, i: p - i) END AS runs
             FROM (
-                SELECT word, tokens, best.id AS id, best.place AS place, CASE WHEN len(tokens) > 40 AND best.calm THEN
-                    list_filter(range(1, len(tokens)), lambda p: tokens[p] = tokens[best.place] AND tokens[p + 1] = tokens[best.place + 1])
-                    END AS all_places
-                FROM (
-                    SELECT word, any_value(tokens) AS tokens, min({'id': merges.id, 'place': place, 'calm': calm}) AS best
-                    FROM (SELECT word, tokens, unnest(range(1, len(tokens))) AS place FROM state) positions
-                    JOIN merges ON merges.pair = tokens[place] * 4294967296 + tokens[place + 1]
+                SELECT word, tokens, best >> 33 AS id, best & 4294967295 AS place,
+                    CASE WHEN len(tokens) > 40 AND (best >> 32) & 1 = 1 THEN list_filter(range(1, len(tokens)), lambda p:
+                        tokens[p] = tokens[best & 4294967295] AND tokens[p + 1] = tokens[(best & 4294967295) + 1]) END AS all_places
+                FROM state JOIN (
+                    SELECT word, min((merges.id << 33) | (calm::BIGINT << 32) | place) AS best
+                    FROM (
+                        SELECT word, unnest(tokens[:-2]) * 4294967296 + unnest(tokens[2:]) AS pair, unnest(range(1, len(tokens))) AS place
+                        FROM state
+                    ) positions JOIN merges USING (pair)
                     GROUP BY word
-                )
+                ) lowest USING (word)
             )
         )
     )
