@@ -77,9 +77,9 @@ def capex_delayed(capex_plan: DataFrame, delay_days: int = 90) -> DataFrame:
     """
     if delay_days is None or delay_days <= 0:
         return capex_plan
-    return capex_plan.withColumn(
-        "planned_month", shift_month_label(F.col("planned_month"), int(delay_days), "planned_month")
-    )
+    shifted = shift_month_label(F.col("planned_month"), int(delay_days), "planned_month")
+    # The filter drops nothing: it makes a bad month fail the job even when the column is not read.
+    return capex_plan.where(shifted.isNotNull()).withColumn("planned_month", shifted)
 
 
 def capex_by_month(capex_plan: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Ready-to-run jobs: each takes a session and a folder of finance tables.
 
 Every job opens the folder as a typed catalog and returns a DataFrame;
-nothing runs until the caller acts on it, except for the jobs that save
-output, which write when called and return the stored result. Report
+building it may run small jobs that check table sizes and dates. The jobs that
+save output write when called and return the stored result. Report
 parameters default to the values of the command-line runner
 (``python -m ledgerspark``) and can be passed by keyword.
 
@@ -71,7 +71,7 @@ def variance_json(spark: SparkSession, tables_dir: str, quarter: str = QUARTER,
                   out_dir: str | None = None) -> DataFrame:
     variance.require(quarter=quarter, version=version)
     doc = documents.variance_json(load_tables(spark, tables_dir), quarter, version)
-    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "variance")
+    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "variance", quarter=quarter, version=version)
 
 
 def burn_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,17 +81,17 @@ def burn_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 def runway_json(spark: SparkSession, tables_dir: str, delay_days: int = 0, out_dir: str | None = None) -> DataFrame:
     doc = documents.runway_json(load_tables(spark, tables_dir), delay_days)
-    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "runway")
+    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "runway", delay_days=delay_days)
 
 
 def breakdown_json(spark: SparkSession, tables_dir: str, month: str = MONTH, out_dir: str | None = None) -> DataFrame:
     doc = documents.breakdown_json(load_tables(spark, tables_dir), month)
-    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "breakdown")
+    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "breakdown", month=month)
 
 
 def kpi_slide_json(spark: SparkSession, tables_dir: str, month: str = MONTH, out_dir: str | None = None) -> DataFrame:
     doc = documents.kpi_slide_json(load_tables(spark, tables_dir), month)
-    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "kpi_slide")
+    return save_document(doc, _output(spark, out_dir, "documents", tables_dir), "kpi_slide", month=month)
 
 
 def month_end_report_pack(spark: SparkSession, tables_dir: str, month: str = QUARTER_MONTH,

@@ -34,7 +34,11 @@ def save_documents(docs: DataFrame, path: str, partition_by: list[str], written:
     return stored.select(*partition_by, F.col("value").alias("document"))
 
 
-def save_document(doc: DataFrame, path: str, report: str) -> DataFrame:
-    """Save a one-row ``document`` frame as report ``report`` under ``path``; return ``document``."""
-    stored = save_documents(doc.select(F.lit(report).alias("report"), "document"), path, ["report"], {"report": report})
-    return stored.select("document")
+def save_document(doc: DataFrame, path: str, report: str, **parameters: object) -> DataFrame:
+    """Save a one-row ``document`` frame under ``path``; return ``document``.
+
+    Documents of one report with other parameters are kept beside it.
+    """
+    keys = {"report": report, "parameters": ", ".join(f"{name} {value}" for name, value in parameters.items()) or "none"}
+    named = doc.select(*(F.lit(value).alias(name) for name, value in keys.items()), "document")
+    return save_documents(named, path, list(keys), keys).select("document")

@@ -3,10 +3,12 @@
 ``fact_store_by_month`` writes the month-keyed facts partitioned by their
 ``fiscal_month`` text, so a report for one month reads one partition per
 table (the month filter becomes a partition filter). Labels are stored
-exactly as given: malformed labels and null get partitions of their own, and
-nothing is cleaned or deduplicated. Writes use dynamic partition overwrite,
-so a rerun replaces exactly the partitions it writes and row counts never
-double after a restart.
+exactly as given: malformed, empty and null labels get partitions of their
+own, and nothing is cleaned or deduplicated. Every full load is a folder of its
+own and readers take the newest complete one, so a corrected month leaves no old
+partition behind, a failed load changes nothing, and no load deletes another.
+Rows that arrive later by file (``ledgerspark.streaming``) lie beside the loads
+and are read with them.
 
 Before writing, rows are rebalanced on the month: rows of a month go to the
 same writer tasks, and adaptive execution splits a month that is much larger
@@ -19,6 +21,8 @@ schema, through ``ledgerspark.sources.jdbc``) into Parquet.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -32,6 +36,8 @@ from ledgerspark.sources.catalog import conform, list_table_paths
 
 MONTH_KEYED_TABLES = ("gl_actuals", "budget_lines", "cloud_costs", "marketing_spend", "kpi_values", "kpi_targets")
 MONTH = "fiscal_month"
+# Partition name of the empty label; Spark would store it as null.
+EMPTY_LABEL = "\u0001"
 
 
 def _each(action, names: list[str]) -> None:
@@ -73,25 +79,55 @@ def read_month_partitioned(spark: SparkSession, path: str, schema: T.StructType)
     stay text instead of being inferred as numbers.
     """
     data_fields = [f for f in schema.fields if f.name != MONTH]
-    stored = T.StructType([*data_fields, T.StructField(MONTH, T.StringType(), True)])
-    return conform(spark.read.schema(stored).parquet(path), schema)
+    stored = spark.read.schema(T.StructType([*data_fields, T.StructField(MONTH, T.StringType(), True)])).parquet(path)
+    # Only a table with empty labels needs two scans; a single one lets joins prune its partitions at run time.
+    empty_partition = spark._jvm.org.apache.hadoop.fs.Path(path, f"{MONTH}=%01")
+    if not empty_partition.getFileSystem(spark._jsc.hadoopConfiguration()).exists(empty_partition):
+        return conform(stored, schema)
+    labelled = stored.where(~F.col(MONTH).eqNullSafe(EMPTY_LABEL))
+    empty = stored.where(F.col(MONTH) == EMPTY_LABEL).withColumn(MONTH, F.lit(""))
+    return conform(labelled.unionByName(empty), schema)
+
+
+def write_by_month(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder, partitioned by its month label."""
+    label = F.when(F.col(MONTH) == "", EMPTY_LABEL).otherwise(F.col(MONTH))
+    df.withColumn(MONTH, label).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
+
+
+def arrivals_path(store_dir: str, name: str) -> str:
+    """Where rows loaded by file are kept, apart from the full loads."""
+    return f"{store_dir.rstrip('/')}/{name}/arrivals"
+
+
+def _stored_parts(spark: SparkSession, store_dir: str, name: str) -> list[str]:
+    """The newest complete full load of a table, and its arrivals, as far as they exist."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(f"{store_dir.rstrip('/')}/{name}")
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [entry.getPath() for entry in files.listStatus(root)] if files.exists(root) else []
+    loads = [path for path in found if path.getName().startswith("load-")
+             and files.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))]
+    newest = [max(loads, key=lambda path: path.getName()).toString()] if loads else []
+    arrived = [path.toString() for path in found if path.getName() == "arrivals"
+               and files.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata"))]
+    return newest + arrived
 
 
 def fact_store_by_month(tables: Mapping[str, DataFrame], store_dir: str,
                         names: Iterable[str] = MONTH_KEYED_TABLES) -> DataFrame:
-    """Write each table to ``<store_dir>/<name>`` partitioned by month; return the manifest.
+    """Store each table as a new full load under ``<store_dir>/<name>``; return the manifest.
 
     The manifest has one row per ``(table_name, fiscal_month)`` with
-    ``row_count``, counted from the stored files, not from the input.
+    ``row_count``, counted from the files of this load, not from the input.
     """
-    store_dir = store_dir.rstrip("/")
     names = list(names)
-    _each(lambda name: write_partitioned(tables[name], f"{store_dir}/{name}", [MONTH]), names)
+    load = f"load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    paths = {name: f"{store_dir.rstrip('/')}/{name}/{load}" for name in names}
+    _each(lambda name: write_by_month(tables[name], paths[name]), names)
     manifests = []
     for name in names:
         table = tables[name]
-        path = f"{store_dir}/{name}"
-        stored = read_month_partitioned(table.sparkSession, path, SCHEMAS.get(name, table.schema))
+        stored = read_month_partitioned(table.sparkSession, paths[name], SCHEMAS.get(name, table.schema))
         manifests.append(
             stored.groupBy(MONTH).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), MONTH, "row_count"
@@ -101,9 +137,14 @@ def fact_store_by_month(tables: Mapping[str, DataFrame], store_dir: str,
 
 
 def open_fact_store(spark: SparkSession, store_dir: str, names: Iterable[str] = MONTH_KEYED_TABLES) -> dict[str, DataFrame]:
-    """The stored tables, typed, for use as catalog overrides."""
-    store_dir = store_dir.rstrip("/")
-    return {name: read_month_partitioned(spark, f"{store_dir}/{name}", SCHEMAS[name]) for name in names}
+    """The stored tables, typed, for use as catalog overrides: the newest full load and all arrivals."""
+    opened = {}
+    for name in names:
+        parts = _stored_parts(spark, store_dir, name)
+        if not parts:
+            raise FileNotFoundError(f"{store_dir} holds no complete load of {name}")
+        opened[name] = union_all(read_month_partitioned(spark, path, SCHEMAS[name]) for path in parts)
+    return opened
 
 
 def snapshot_tables(sources: Mapping[str, DataFrame], snapshot_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Ledger extracts often land as a stream of Parquet files. ``load_new_files``
 runs a Structured Streaming query over such a folder: each new file's rows
-are cast to the table's declared schema and appended to the store,
-partitioned by their month text exactly as given. The streaming file sink
-records every committed batch in the store's ``_spark_metadata`` log and
-the checkpoint records which files were read, so a restart after a failure
-neither loses nor repeats a file, and readers of the store see only
-committed files.
+are cast to the table's declared schema and appended to the store's arrivals,
+partitioned by their month text exactly as given. Arrivals have a folder of
+their own, because readers of a folder that a stream writes see only the files
+in its log; ``open_fact_store`` reads them together with the stored table. The
+log and the checkpoint make sure that a restart after a failure neither loses
+nor repeats a file.
 
 With ``available_now`` (the default) the query processes every file present
 when it starts, in bounded batches, and stops: a restartable batch load that
@@ -18,18 +18,21 @@ as they arrive.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.schemas import SCHEMAS
 from ledgerspark.sources.catalog import conform
-
-MONTH = "fiscal_month"
+from ledgerspark.sources.store import EMPTY_LABEL, MONTH, arrivals_path
 
 
 def load_new_files(spark: SparkSession, incoming_dir: str, store_dir: str, checkpoint_dir: str,
                    table: str = "gl_actuals", available_now: bool = True,
                    max_files_per_batch: int = 1000) -> StreamingQuery:
-    """Start the load of ``incoming_dir`` into ``store_dir``; returns the running query.
+    """Start the load of ``incoming_dir`` into the store at ``store_dir``; returns the running query.
+
+    The files present at the start tell the stored column types, which may
+    differ from the declared ones.
 
     ``checkpoint_dir`` must be on shared storage (for example under
     ``spark.checkpoint.dir``) and belong to this store alone.
@@ -38,16 +41,17 @@ def load_new_files(spark: SparkSession, incoming_dir: str, store_dir: str, check
     if MONTH not in schema.fieldNames():
         raise ValueError(f"{table} has no {MONTH} column to partition by")
     rows = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(spark.read.parquet(incoming_dir).schema)
         .option("maxFilesPerTrigger", max_files_per_batch)
         .parquet(incoming_dir)
     )
     writer = (
         conform(rows, schema)
+        .withColumn(MONTH, F.when(F.col(MONTH) == "", EMPTY_LABEL).otherwise(F.col(MONTH)))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .partitionBy(MONTH)
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(store_dir)
+    return writer.start(arrivals_path(store_dir, table))

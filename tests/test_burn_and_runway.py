@@ -1,7 +1,5 @@
 """Burn and runway rules on small tables built here."""
 
-# Rows built in these tests are made up for the tests.
-
 from __future__ import annotations
 
 import datetime as dt

@@ -1,7 +1,5 @@
 """Spend breakdown and KPI slide rules on small tables built here."""
 
-# Rows built in these tests are made up for the tests.
-
 from __future__ import annotations
 
 import json

@@ -4,14 +4,14 @@
 
 from __future__ import annotations
 
-from ledgerspark.schemas import SCHEMAS
+from ledgerspark.sources.store import fact_store_by_month, open_fact_store
 from ledgerspark.streaming import load_new_files
 from tests.tables import ledger, table
 
 
 def _stored(spark, store_dir):
-    return sorted((r["fiscal_month"], float(r["amount_base"])) for r in
-                  spark.read.schema(SCHEMAS["gl_actuals"]).parquet(store_dir).collect())
+    stored = open_fact_store(spark, store_dir, ["gl_actuals"])["gl_actuals"]
+    return sorted((r["fiscal_month"], float(r["amount_base"])) for r in stored.collect())
 
 
 def test_new_files_are_loaded_once(spark, tmp_path):
@@ -26,3 +26,24 @@ def test_new_files_are_loaded_once(spark, tmp_path):
     table(spark, "gl_actuals", [ledger("2024-3", 1, 1, 5)]).write.parquet(incoming + "/batch2")
     load_new_files(spark, incoming + "/*", store_dir, checkpoint).awaitTermination()
     assert _stored(spark, store_dir) == [("2024-01", 10.0), ("2024-01", 10.0), ("2024-3", 5.0)]
+
+
+def test_arrivals_are_read_beside_the_stored_rows(spark, tmp_path):
+    incoming, store_dir, checkpoint = (str(tmp_path / p) for p in ("incoming", "store", "checkpoint"))
+    stored = table(spark, "gl_actuals", [ledger("2024-01", 1, 1, n) for n in range(5)])
+    fact_store_by_month({"gl_actuals": stored}, store_dir, ["gl_actuals"])
+    # An extract with other number types than the declared ones.
+    arrived = table(spark, "gl_actuals", [ledger("", 1, 1, 9)])
+    arrived.withColumns({"dept_id": arrived["dept_id"].cast("int"), "amount_base": arrived["amount_base"].cast("double")}).write.parquet(
+        incoming + "/batch1")
+    for _ in range(2):
+        load_new_files(spark, incoming + "/*", store_dir, checkpoint).awaitTermination()
+        assert _stored(spark, store_dir) == [("", 9.0)] + [("2024-01", float(n)) for n in range(5)]
+
+
+def test_a_full_load_replaces_corrected_labels(spark, tmp_path):
+    for label in ("2024-3", "2024-03"):
+        rows = [ledger(label, 1, 1, 1), ledger("", 1, 1, 2), ledger(None, 1, 1, 3)]
+        manifest = fact_store_by_month({"gl_actuals": table(spark, "gl_actuals", rows)}, str(tmp_path), ["gl_actuals"])
+        assert {(r["fiscal_month"], r["row_count"]) for r in manifest.collect()} == {(label, 1), ("", 1), (None, 1)}
+        assert open_fact_store(spark, str(tmp_path), ["gl_actuals"])["gl_actuals"].count() == 3
