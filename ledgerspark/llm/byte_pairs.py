@@ -171,9 +171,11 @@ class Coder:
         return [bytes(text) for text in texts]
 
 
-def encode(docs: DataFrame, ranks: list[bytes]) -> DataFrame:
+def encode(docs: DataFrame, ranks: list[bytes], decoded: bool = False) -> DataFrame:
     """``(doc_id, ids)``: the token ids of each row's whole ``text``; a null or empty text has none.
 
+    With ``decoded``, the same task decodes the ids again, and ``bytes`` holds the result.
+
     Each match of the split pattern is encoded by itself, and the strings of
     special tokens are ordinary text. A word's cost grows with the square of
     its length, so a run of 100,000 equal letters takes a minute or so.
@@ -188,12 +190,16 @@ def encode(docs: DataFrame, ranks: list[bytes]) -> DataFrame:
                     names.append(name.as_py())
                     yield text.as_py() or ""
 
-        for group in batched(Coder(ranks).encode(texts()), 200):
+        coder = Coder(ranks)
+        for group in batched(coder.encode(texts()), 200):
             ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, group)]), pa.int32()), np.concatenate(group))
-            yield pa.RecordBatch.from_arrays([pa.array([names.popleft() for _ in group], pa.int64()), ids], ["doc_id", "ids"])
+            columns = {"doc_id": pa.array([names.popleft() for _ in group], pa.int64()), "ids": ids}
+            if decoded:
+                columns["bytes"] = pa.array(coder.decode(ids), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, ids array<int>")
+        run, "doc_id long, ids array<int>" + ", bytes binary" * decoded)
 
 
 def decode(encoded: DataFrame, ranks: list[bytes]) -> DataFrame:
@@ -222,7 +228,7 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` for each row of ``docs``."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"))
