@@ -64,7 +64,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``(doc_id, ids, n_tokens, decoded_sha256)``: each text's token ids, and a digest of what they decode to."""
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS_FILE))
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    decoded = byte_pairs.encode(docs, ranks, decoded=True)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
