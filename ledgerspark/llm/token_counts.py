@@ -21,8 +21,10 @@ from ledgerspark.llm.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
-# Trie nodes that a task holds before it starts a new trie.
-MAX_NODES = 400_000
+# Distinct words whose counts a task keeps from one batch of texts to the next.
+MAX_WORDS = 1_000_000
+# Longest path of the trie that is held; the start of a longer word is not shared with the next word.
+MAX_DEPTH = 10_000
 
 
 def read_pieces(path: str) -> dict[str, float]:
@@ -38,45 +40,58 @@ def read_pieces(path: str) -> dict[str, float]:
 
 
 class Trie:
-    """Prefixes of the words seen so far, each with its forward score and token count."""
+    """The trie of all words, walked one word after the other.
+
+    Only the path to the last word is held. A word goes on from the prefix that it
+    shares with the last one, so in sorted order every node is scored once.
+
+    A node is ``(score, -tokens, ending)``. Its ``ending`` is the longest end of the
+    prefix that begins a piece. It holds every piece that ends at the node, so these
+    are looked up once for all nodes with the same ending.
+    """
 
     def __init__(self, pieces: dict[str, float]):
         self.pieces = pieces
         self.longest = max(map(len, pieces), default=1)
         self.rare = min(pieces.values(), default=0.0) - 10.0
-        self.clear()
-
-    def clear(self) -> None:
-        self.children: list[dict[str, int]] = [{}]
-        self.scores = [0.0]
-        self.counts = [0]
+        self.beginnings = {piece[:length] for piece in pieces for length in range(len(piece) + 1)} | {""}
+        self.steps: dict[str, tuple[str, list[tuple[int, float, int]]]] = {}
+        self.word, self.path = "", [(0.0, 0, "")]
 
     def count(self, word: str) -> int:
         """Tokens of the word's best segmentation; of equally good ones, the one with fewer tokens.
 
         A character that no piece covers costs one token for each of its bytes.
         """
-        path = [0]
-        for end, character in enumerate(word, 1):
-            node = self.children[path[-1]].get(character)
-            if node is None:
-                node = self.children[path[-1]][character] = len(self.children)
-                self._add(word, end, character, path)
-            path.append(node)
-            if len(path) > self.longest:
-                del path[0]
-        return self.counts[path[-1]]
-
-    def _add(self, word: str, end: int, character: str, path: list[int]) -> None:
-        size = len(character.encode("utf-8", "replace"))
-        best = (self.scores[path[-1]] + self.rare * size, -(self.counts[path[-1]] + size))
-        for length in range(1, len(path) + 1):
-            score = self.pieces.get(word[end - length:end])
-            if score is not None:
-                best = max(best, (self.scores[path[-length]] + score, -(self.counts[path[-length]] + 1)))
-        self.children.append({})
-        self.scores.append(best[0])
-        self.counts.append(-best[1])
+        shared = 0
+        for old, new in zip(self.word, word):
+            if old != new:
+                break
+            shared += 1
+        path, steps = self.path, self.steps
+        del path[shared + 1:]
+        for character in word[shared:]:
+            text = path[-1][2] + character
+            if text not in steps:
+                steps[text] = self._step(text)
+            ending, last_tokens = steps[text]
+            path.append((*max([(path[-length][0] + score, path[-length][1] - tokens) for length, score, tokens in last_tokens]), ending))
+            if len(path) > MAX_DEPTH:
+                del path[1:-self.longest]
+        tokens = -path[-1][1]
+        self.word = word
+        if len(word) >= MAX_DEPTH:
+            self.word = ""
+            del path[1:]
+        return tokens
+
+    def _step(self, text: str) -> tuple[str, list[tuple[int, float, int]]]:
+        """The ending of a node whose prefix ends in ``text``, and each last token's length, score and number of tokens."""
+        last = [(length, self.pieces[text[-length:]], 1) for length in range(1, len(text) + 1) if text[-length:] in self.pieces]
+        if text[-1] not in self.pieces:
+            size = len(text[-1].encode("utf-8", "replace"))
+            last.append((1, self.rare * size, size))
+        return next(text[start:] for start in range(len(text) + 1) if text[start:] in self.beginnings), last
 
 
 def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
@@ -86,16 +101,19 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
         trie = Trie(pieces)
         known: dict[bytes, int] = {}
         for batch in batches:
+            if len(known) > MAX_WORDS:
+                known.clear()
+            texts = batch.column("text").cast(pa.binary())
+            new: set[bytes] = set()
+            for text in texts:
+                new.update((text.as_py() or b"").split())
+            for word in sorted(new.difference(known)):
+                known[word] = trie.count(WORD_START + word.decode("utf-8", "replace"))
             words_of, tokens_of = [], []
-            for text in batch.column("text").cast(pa.binary()):
+            for text in texts:
                 words = (text.as_py() or b"").split()
-                for word in set(words).difference(known):
-                    known[word] = trie.count(WORD_START + word.decode("utf-8", "replace"))
                 words_of.append(len(words))
                 tokens_of.append(sum(map(known.__getitem__, words)))
-                if len(trie.children) > MAX_NODES:
-                    trie.clear()
-                    known.clear()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words_of, pa.int64()), pa.array(tokens_of, pa.int64())],
                                              ["doc_id", "n_words", "n_tokens"])
 
