@@ -333,8 +333,11 @@ def _month_totals(fact: DataFrame, amount: Column, alias: str) -> DataFrame:
 
 
 def _windowed(ends: DataFrame, totals: DataFrame, condition: Column, alias: str) -> DataFrame:
-    """Sum per month end of the small per-label totals that fall in its window."""
-    return ends.join(totals, condition, "inner").groupBy("as_of").agg(_total(alias).alias(alias))
+    """Sum per month end of the small per-label totals that fall in its window.
+
+    ``ends`` has one row per calendar month, which bounds it whatever the size of the tables, so it is broadcast.
+    """
+    return F.broadcast(ends).join(totals, condition, "inner").groupBy("as_of").agg(_total(alias).alias(alias))
 
 
 def runway_history(tables: Mapping[str, DataFrame], delay_days: int | None = 0) -> DataFrame:

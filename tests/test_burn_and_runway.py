@@ -10,8 +10,8 @@ import pytest
 from ledgerspark.operators import burn, cash, runway
 from tests.tables import catalog, ledger
 
-ACCOUNTS = [(101, "Revenue", "Revenue", "Top"), (301, "Opex A", "Opex", "Opex"), (302, "opex b", "opex", "Opex")]
-DEPARTMENTS = [(1, 10, "Marketing", "CC10", "vp", "Marketing"), (1, 20, "IT", "CC20", "vp", "IT")]
+ACCOUNTS = [(101, "Licences", "Revenue", "Sales"), (301, "Rent", "Opex", "Premises"), (302, "travel", "opex", "Staff")]
+DEPARTMENTS = [(1, 10, "Outreach", "N-1", "lead", "Marketing"), (1, 20, "Platform", "N-2", "lead", "IT")]
 
 
 def rows(df):
@@ -27,7 +27,7 @@ def payroll(date, gross, taxes=0, benefits=0, contractor=0, capitalized=0):
 
 
 def capex(month, amount):
-    return (1, 10, "Servers", month, amount, "Planned", True, 0)
+    return (1, 10, "Racks", month, amount, "Planned", True, 0)
 
 
 # --- Burn --------------------------------------------------------------------
@@ -84,32 +84,32 @@ def sample(spark, **overrides):
     tables = dict(
         accounts=ACCOUNTS,
         cash_balances=[cash_row(dt.date(2024, 1, d), 1, v)
-                       for d, v in zip(range(1, 6), (99268, 99080, 101720, 97205, 93853))],
-        payroll_runs=[payroll(dt.date(2024, 1, 20), 67000), payroll(dt.date(2024, 1, 20), 81000)],
-        cloud_costs=[("2024-01", "GCP", "BigQuery", "prod", 10, None, 9000)],
-        marketing_spend=[("2024-01", 10, 301, "CMP001", "Search Ads", 8000),
-                         ("2024-02", 10, 301, "CMP002", "Social Ads", 12000)],
-        capex_plan=[capex("2024-04", 20000), capex("2024-07", 30000)],
+                       for d, v in zip(range(1, 6), (45000, 46500, 44000, 43100, 42000))],
+        payroll_runs=[payroll(dt.date(2024, 1, 20), 31000), payroll(dt.date(2024, 1, 20), 28000)],
+        cloud_costs=[("2024-01", "Nimbus", "Storage", "prod", 10, None, 4600)],
+        marketing_spend=[("2024-01", 10, 301, "spring-1", "Radio", 7900),
+                         ("2024-02", 10, 301, "spring-2", "Posters", 5300)],
+        capex_plan=[capex("2024-04", 9000), capex("2024-07", 12000)],
     )
     tables.update(overrides)
     return catalog(spark, **tables)
 
 
-def test_documented_runway(spark):
+def test_runway_with_and_without_delay(spark):
+    """Burn is (4600 + 7900) / 3 a month; payroll and February's campaign lie after the last cash date."""
     tables = sample(spark)
     summary = rows(runway.runway_summary(tables))
-    assert summary == [{"current_cash": 93853.0, "monthly_burn": 5666.67, "runway_months": 8.0}]
+    assert summary == [{"current_cash": 42000.0, "monthly_burn": 4166.67, "runway_months": 6.0}]
     plain = rows(runway.runway_projection(tables))
     assert [(r["month"], r["capex"], r["cash"]) for r in plain] == [
-        ("2024-02", 0.0, 88186.33), ("2024-03", 0.0, 82519.67), ("2024-04", 20000.0, 56853.0),
-        ("2024-05", 0.0, 51186.33), ("2024-06", 0.0, 45519.67), ("2024-07", 30000.0, 9853.0),
-        ("2024-08", 0.0, 4186.33), ("2024-09", 0.0, -1480.33)]
+        ("2024-02", 0.0, 37833.33), ("2024-03", 0.0, 33666.67), ("2024-04", 9000.0, 20500.0),
+        ("2024-05", 0.0, 16333.33), ("2024-06", 0.0, 12166.67), ("2024-07", 12000.0, -4000.0)]
     delayed = rows(runway.runway_projection_delayed(tables, 90))
     assert [(r["month"], r["capex"], r["cash"]) for r in delayed] == [
-        ("2024-02", 0.0, 88186.33), ("2024-03", 0.0, 82519.67), ("2024-04", 0.0, 76853.0),
-        ("2024-05", 0.0, 71186.33), ("2024-06", 20000.0, 45519.67), ("2024-07", 0.0, 39853.0),
-        ("2024-08", 0.0, 34186.33), ("2024-09", 30000.0, -1480.33)]
-    assert plain[0]["burn"] == 5666.67 and plain[2]["total_outflow"] == 25666.67
+        ("2024-02", 0.0, 37833.33), ("2024-03", 0.0, 33666.67), ("2024-04", 0.0, 29500.0),
+        ("2024-05", 0.0, 25333.33), ("2024-06", 9000.0, 12166.67), ("2024-07", 0.0, 8000.0),
+        ("2024-08", 0.0, 3833.33), ("2024-09", 12000.0, -12333.33)]
+    assert plain[0]["burn"] == 4166.67 and plain[2]["total_outflow"] == 13166.67
 
 
 def test_current_cash_only_counts_accounts_on_latest_day(spark):
@@ -206,11 +206,22 @@ def test_scenarios_and_history_agree_with_summary(spark):
     tables = sample(spark)
     scenarios = {r["delay_days"]: r for r in rows(runway.runway_delay_scenarios(tables, [90, 0, 0]))}
     assert sorted(scenarios) == [0, 90]
-    assert scenarios[0]["runway_months"] == 8.0 and scenarios[90]["final_month"] == "2024-09"
-    assert scenarios[90]["final_cash"] == -1480.33
+    assert scenarios[0]["runway_months"] == 6.0 and scenarios[90]["final_month"] == "2024-09"
+    assert scenarios[90]["final_cash"] == -12333.33
     history = rows(runway.runway_history(tables))
-    assert history == [{"as_of": dt.date(2024, 1, 5), "current_cash": 93853.0, "monthly_burn": 5666.67,
-                        "runway_months": 8.0}]
+    assert history == [{"as_of": dt.date(2024, 1, 5), "current_cash": 42000.0, "monthly_burn": 4166.67,
+                        "runway_months": 6.0}]
+
+
+def test_history_compares_months_with_a_broadcast_side(spark):
+    """Even with automatic broadcasts off, no two shuffled sides are compared row by row."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = runway.runway_history(sample(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "CartesianProduct" not in plan
 
 
 def test_projection_conserves_total_capex_under_delay(spark):
@@ -221,7 +232,7 @@ def test_projection_conserves_total_capex_under_delay(spark):
 
 
 def test_null_capex_month_fails_only_when_delayed(spark):
-    tables = sample(spark, capex_plan=[capex(None, 5), capex("2024-04", 20000)])
-    assert rows(runway.runway_summary(tables))[0]["runway_months"] == 14.0
+    tables = sample(spark, capex_plan=[capex(None, 5), capex("2024-04", 9000)])
+    assert rows(runway.runway_summary(tables))[0]["runway_months"] == 8.0
     with pytest.raises(Exception, match="planned_month"):
         runway.runway_summary(tables, 90).collect()

@@ -29,29 +29,29 @@ def test_totals_include_rows_the_detail_drops(spark):
 
 
 def test_breakdown_has_one_total_per_section(spark):
-    tables = catalog(spark, cloud_costs=[cloud("GCP", "prod", 9000)],
-                     marketing_spend=[("2024-01", 10, 301, "CMP001", "Search Ads", 8000),
-                                      ("2024-02", 10, 301, "CMP002", "Social Ads", 12000)])
+    tables = catalog(spark, cloud_costs=[cloud("Nimbus", "prod", 640)],
+                     marketing_spend=[("2024-01", 10, 301, "spring-1", "Radio", 310),
+                                      ("2024-02", 10, 301, "spring-2", "Posters", 450)])
     got = rows(spend.cloud_marketing_breakdown(tables, "2024-01"))
     levels = sorted((r["section"], r["level"], r["amount"]) for r in got)
-    assert levels == [("cloud", "detail", 9000.0), ("cloud", "total", 9000.0),
-                      ("marketing", "detail", 8000.0), ("marketing", "total", 8000.0)]
+    assert levels == [("cloud", "detail", 640.0), ("cloud", "total", 640.0),
+                      ("marketing", "detail", 310.0), ("marketing", "total", 310.0)]
     empty = rows(spend.cloud_marketing_breakdown(tables, "2030-01"))
     assert sorted((r["section"], r["level"], r["amount"]) for r in empty) == [
         ("cloud", "total", 0.0), ("marketing", "total", 0.0)]
     months = rows(spend.breakdown_all_months(tables))
     assert sorted((r["fiscal_month"], r["section"], r["level"], r["amount"]) for r in months if r["level"] == "total") == [
-        ("2024-01", "cloud", "total", 9000.0), ("2024-01", "marketing", "total", 8000.0),
-        ("2024-02", "cloud", "total", 0.0), ("2024-02", "marketing", "total", 12000.0)]
+        ("2024-01", "cloud", "total", 640.0), ("2024-01", "marketing", "total", 310.0),
+        ("2024-02", "cloud", "total", 0.0), ("2024-02", "marketing", "total", 450.0)]
 
 
 def test_breakdown_document(spark):
-    tables = catalog(spark, cloud_costs=[cloud("GCP", "prod", 9000)],
-                     marketing_spend=[("2024-01", 10, 301, "CMP001", "Search Ads", 8000)])
+    tables = catalog(spark, cloud_costs=[cloud("Nimbus", "prod", 640)],
+                     marketing_spend=[("2024-01", 10, 301, "spring-1", "Radio", 310)])
     doc = json.loads(documents.breakdown_json(tables, "2024-01").first()["document"])
-    assert doc == {"cloud_costs": [{"provider": "GCP", "service": "vm", "env": "prod", "amount": 9000.0}],
-                   "marketing_spend": [{"channel": "Search Ads", "campaign_id": "CMP001", "amount": 8000.0}],
-                   "total_cloud": 9000.0, "total_marketing": 8000.0}
+    assert doc == {"cloud_costs": [{"provider": "Nimbus", "service": "vm", "env": "prod", "amount": 640.0}],
+                   "marketing_spend": [{"channel": "Radio", "campaign_id": "spring-1", "amount": 310.0}],
+                   "total_cloud": 640.0, "total_marketing": 310.0}
     empty = json.loads(documents.breakdown_json(tables, "2030-01").first()["document"])
     assert empty == {"cloud_costs": [], "marketing_spend": [], "total_cloud": 0.0, "total_marketing": 0.0}
 
@@ -89,19 +89,19 @@ def test_repeated_targets_multiply_rows(spark):
 
 
 def test_key_metrics_take_greatest_row_and_print_on_target(spark):
-    tables = catalog(spark, kpi_values=[reading(1, 50000), reading(1, 40000), reading(7, 3)],
-                     kpi_targets=[target(1, 45000)])
+    tables = catalog(spark, kpi_values=[reading(1, 720), reading(1, 610), reading(7, 3)],
+                     kpi_targets=[target(1, 600)])
     got = {r["label"]: r for r in rows(kpi.kpi_key_metrics(tables, "2024-01"))}
-    assert got["KPI_1"]["value"] == 50000.0 and got["KPI_1"]["status"] == "on_target"
+    assert got["KPI_1"]["value"] == 720.0 and got["KPI_1"]["status"] == "on_target"
     assert got["KPI_1"]["computed_status"] == "above_target"
     assert got["KPI_7"]["target"] is None
 
 
 def test_key_metrics_use_definition_names(spark):
     tables = catalog(spark, kpi_values=[reading(1, 10), reading(2, 20)],
-                     kpi_definitions=[(1, "Burn Rate", None, None, "cfo", "$"), (2, "Burn Rate", None, None, "cfo", "$")])
+                     kpi_definitions=[(1, "Refund share", None, None, "ops", "%"), (2, "Refund share", None, None, "ops", "%")])
     got = rows(kpi.kpi_key_metrics(tables, "2024-01"))
-    assert [(r["label"], r["kpi_id"]) for r in got] == [("Burn Rate", 2)]
+    assert [(r["label"], r["kpi_id"]) for r in got] == [("Refund share", 2)]
 
 
 def test_narrative_fallbacks(spark):
@@ -115,11 +115,11 @@ def test_narrative_fallbacks(spark):
 
 
 def test_slide_document(spark):
-    tables = catalog(spark, kpi_values=[reading(1, 50000)], kpi_targets=[target(1, 45000, '{"green": 0.05}')])
+    tables = catalog(spark, kpi_values=[reading(1, 720)], kpi_targets=[target(1, 600, '{"green": 0.05}')])
     doc = json.loads(documents.kpi_slide_json(tables, "2024-01").first()["document"])
     assert doc["month"] == "2024-01"
-    assert doc["kpis"] == [{"fiscal_month": "2024-01", "kpi_id": 1, "value": 50000.0, "notes": None,
-                            "target_value": 45000.0, "traffic_light_thresholds": '{"green": 0.05}',
+    assert doc["kpis"] == [{"fiscal_month": "2024-01", "kpi_id": 1, "value": 720.0, "notes": None,
+                            "target_value": 600.0, "traffic_light_thresholds": '{"green": 0.05}',
                             "status": "above_target"}]
-    assert doc["key_metrics"] == {"KPI_1": {"value": 50000.0, "target": 45000.0, "status": "on_target"}}
+    assert doc["key_metrics"] == {"KPI_1": {"value": 720.0, "target": 600.0, "status": "on_target"}}
     assert doc["narrative"].startswith("Financial summary for 2024-01.")

@@ -7,10 +7,10 @@ import pytest
 from ledgerspark.operators import calendar, variance
 from tests.tables import budget, catalog, days, ledger
 
-ACCOUNTS = [(101, "Revenue A", "Revenue", "Top"), (201, "COGS A", "COGS", "COGS"),
-            (301, "Opex A", "Opex", "Opex"), (302, "Opex B", "Opex", "Opex")]
-DEPARTMENTS = [(1, 10, "Marketing", "CC10", "vp", "Marketing"), (1, 20, "IT", "CC20", "vp", "IT"),
-               (1, 30, "Finance", "CC30", "vp", "Finance")]
+ACCOUNTS = [(101, "Licences", "Revenue", "Sales"), (201, "Hosting", "COGS", "Delivery"),
+            (301, "Rent", "Opex", "Premises"), (302, "Travel", "Opex", "Staff")]
+DEPARTMENTS = [(1, 10, "Outreach", "N-1", "lead", "Marketing"), (1, 20, "Platform", "N-2", "lead", "IT"),
+               (1, 30, "Treasury", "N-3", "lead", "Finance")]
 JANUARY = days("2024-01-01", "2024-01-05", "2024-01", "Q1")
 
 
@@ -19,12 +19,12 @@ def sample(spark, **overrides):
         accounts=ACCOUNTS,
         departments=DEPARTMENTS,
         fiscal_days=JANUARY,
-        gl_actuals=[ledger("2024-01", 101, 10, 5484), ledger("2024-01", 201, 10, 3189),
-                    ledger("2024-01", 101, 20, 1158), ledger("2024-01", 201, 20, 5323),
-                    ledger("2024-01", 101, 30, 4419)],
-        budget_lines=[budget("2024-01", 101, 10, 4703), budget("2024-01", 201, 10, 9935),
-                      budget("2024-01", 101, 20, 1051), budget("2024-01", 201, 20, 7323),
-                      budget("2024-01", 101, 30, 8493)],
+        gl_actuals=[ledger("2024-01", 101, 10, 6600), ledger("2024-01", 201, 10, 900),
+                    ledger("2024-01", 101, 20, 2100), ledger("2024-01", 201, 20, 700),
+                    ledger("2024-01", 101, 30, 450)],
+        budget_lines=[budget("2024-01", 101, 10, 6000), budget("2024-01", 201, 10, 1200),
+                      budget("2024-01", 101, 20, 2000), budget("2024-01", 201, 20, 1000),
+                      budget("2024-01", 101, 30, 600)],
     )
     tables.update(overrides)
     return catalog(spark, **tables)
@@ -34,16 +34,16 @@ def rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-def test_documented_sample(spark):
+def test_actuals_beside_budget(spark):
     got = rows(variance.variance_report(sample(spark), "Q1", "BUDGET_2024"))
-    expected = [(10, 101, 5484, 4703, 781, 16.606421), (10, 201, 3189, 9935, -6746, -67.901359),
-                (20, 101, 1158, 1051, 107, 10.180780), (20, 201, 5323, 7323, -2000, -27.311211),
-                (30, 101, 4419, 8493, -4074, -47.968916)]
+    expected = [(10, 101, 6600, 6000, 600, 10.0), (10, 201, 900, 1200, -300, -25.0),
+                (20, 101, 2100, 2000, 100, 5.0), (20, 201, 700, 1000, -300, -30.0),
+                (30, 101, 450, 600, -150, -25.0)]
     assert [(r["dept_id"], r["account_id"]) for r in got] == [(e[0], e[1]) for e in expected]
     for r, (_, _, actual, plan, var, pct) in zip(got, expected):
         assert r["actual"] == actual and r["budget"] == plan and r["variance"] == var
         assert r["variance_pct"] == pytest.approx(pct, abs=1e-6)
-    assert got[0]["dept_name"] == "Marketing" and got[0]["account_type"] == "Revenue"
+    assert got[0]["dept_name"] == "Outreach" and got[0]["account_type"] == "Revenue"
 
 
 def test_null_keys_dropped_and_null_amounts_add_zero(spark):
@@ -111,7 +111,7 @@ def test_missing_parameters_rejected_before_reading(spark):
 
 
 def test_all_quarters_repeats_actuals_for_every_version(spark):
-    tables = sample(spark, budget_lines=[budget("2024-01", 101, 10, 4703), budget("2024-01", 101, 10, 1, "budget_2024")])
+    tables = sample(spark, budget_lines=[budget("2024-01", 101, 10, 6000), budget("2024-01", 101, 10, 1, "budget_2024")])
     cube = rows(variance.variance_all_quarters(tables))
     versions = {r["version"] for r in cube}
     assert versions == {"BUDGET_2024", "budget_2024"}
