@@ -3,8 +3,9 @@
 Runs one job from ``ledgerspark.plans.jobs`` over a folder of finance tables
 and either shows the result, or saves it with ``--out PATH`` as Parquet (or
 JSON lines with ``--format json``). ``--list`` prints the jobs and their
-parameters. Parameters are passed by name; numbers and comma-separated
-lists of numbers are converted.
+parameters. Parameters are passed by name and converted to the type
+that the job declares; lists are separated by commas. A shown result ends after
+``--rows`` rows; a saved one is whole.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +28,19 @@ def job_table() -> dict:
     }
 
 
-def _value(text: str):
-    parts = text.split(",")
-    if len(parts) > 1 and all(p.strip().lstrip("-").isdigit() for p in parts):
-        return [int(p) for p in parts]
-    return int(text) if text.lstrip("-").isdigit() else text
+def typed_parameters(job: Callable, given: dict[str, str]) -> dict:
+    """The given texts as the types that the job declares for them."""
+    declared = inspect.signature(job).parameters
+    unknown = given.keys() - list(declared)[2:]
+    if unknown:
+        raise ValueError(f"{job.__name__} has no parameter {', '.join(sorted(unknown))}")
+
+    def convert(text: str, kind: str):
+        if "Iterable" in kind:
+            return [int(part) if "int" in kind else part.strip() for part in text.split(",")]
+        return int(text) if kind.startswith("int") else text
+
+    return {name: convert(text, declared[name].annotation) for name, text in given.items()}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -41,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--out", help="save the result here instead of showing it")
     parser.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    parser.add_argument("--rows", type=int, default=50, help="rows to show without --out (default 50)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list jobs and their parameters")
     args = parser.parse_args(argv)
@@ -51,14 +62,17 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.tables:
         parser.error("--tables is required")
-    params = dict(item.split("=", 1) for item in args.param)
+    try:
+        params = typed_parameters(table[args.job], dict(item.split("=", 1) for item in args.param))
+    except ValueError as error:
+        parser.error(str(error))
     existing = SparkSession.getActiveSession()
     spark = build_session(args.master)
-    result = table[args.job](spark, args.tables, **{k: _value(v) for k, v in params.items()})
+    result = table[args.job](spark, args.tables, **params)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:
-        result.show(50, truncate=False)
+        result.show(args.rows, truncate=False)
     if existing is None:
         spark.stop()
     return 0

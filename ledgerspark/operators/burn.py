@@ -12,10 +12,10 @@ Rules:
   function has rows, over all history and including malformed labels, so the
   average divides by active months, not calendar months.
 
-Plan: the ledger is joined to the Opex account ids and to the department
-functions, both dimension-sized and broadcast by the planner, then summed
-map-side per (function, month). The second aggregation works on that small
-result. The empty-dimension rules are uncorrelated EXISTS subqueries, so the
+Plan: the ledger is first summed per (account, department, month), map-side
+before the shuffle, so the joins to the Opex account ids and the department
+functions see few rows per key however they run. The later aggregations work
+on that small result. The empty-dimension rules are uncorrelated EXISTS subqueries, so the
 plan stays lazy and needs no extra pass from the driver.
 """
 
@@ -63,8 +63,8 @@ def _with_function(rows: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def _monthly(tables: Mapping[str, DataFrame]) -> DataFrame:
-    opex = opex_ledger_lines(tables["gl_actuals"], tables["accounts"]).select("dept_id", "fiscal_month", "amount_base")
-    rows = _with_function(opex, tables["departments"]).where(
+    summed = tables["gl_actuals"].groupBy("account_id", "dept_id", "fiscal_month").agg(F.sum("amount_base").alias("amount_base"))
+    rows = _with_function(opex_ledger_lines(summed, tables["accounts"]), tables["departments"]).where(
         F.col("function").isNotNull() & F.col("fiscal_month").isNotNull()
     )
     return rows.groupBy("function", "fiscal_month").agg(sum_or_zero("amount_base").alias("amount"))
