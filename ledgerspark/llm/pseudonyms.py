@@ -34,8 +34,15 @@ DATES = {
     "dd.MM.yyyy": r"(?<![0-9.])[0-3][0-9]\.[01][0-9]\.(?:19|20)[0-9]{2}(?![0-9]|\.[0-9])",
     "MM/dd/yyyy": r"(?<![0-9/])[01][0-9]/[0-3][0-9]/(?:19|20)[0-9]{2}(?![0-9]|/[0-9])",
 }
-CARD = r"(?<![0-9]|[0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]|[ -][0-9])"
-PERSONAL = "|".join((EMAIL, TOKEN, ADDRESS, PHONE, IDENTITY, *DATES.values(), CARD))
+OTHERS = "|".join((EMAIL, TOKEN, ADDRESS, PHONE, IDENTITY, *DATES.values()))
+# Numbers side by side, at least 13 digits in all, up to where a value of another kind begins.
+NUMBERS = (r"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){12})[0-9]{1,19}+(?![0-9])"
+           rf"(?:[ -](?!{OTHERS})[0-9]{{1,19}}+(?![0-9]))*+")
+PERSONAL = f"{OTHERS}|{NUMBERS}"
+
+# Digits in each group of a card number as usually written, likeliest first, by the letter that marks its start.
+CARD_GROUPS = {"a": ("13,19",), "b": ("4", "4", "4", "4"), "c": ("4", "6", "4,5"), "d": ("4", "4", "4", "4", "3"), "e": ("6", "13")}
+MARK = f"[{''.join(CARD_GROUPS)}]"
 
 # The days from 1900 to 2099 number 17 * 4297.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4_297)
@@ -94,13 +101,50 @@ def _digit_sum(digits: Column) -> Column:
     return F.aggregate(counted, F.lit(0), lambda total, v: total + v)
 
 
+def _is_card(text: Column) -> Column:
+    """Whether the digits of ``text`` end in the right check digit; false for zeros only and for no digits."""
+    return text.rlike("[1-9]") & (_digit_sum(F.regexp_replace(text, "[ -]", "")) % 10 == 0)
+
+
 def _card(text: Column, key: str) -> Column:
-    """A card number with its check digit made right again; null when the given one is wrong."""
-    plain = F.regexp_replace(text, "[ -]", "")
+    """The pseudonym of a card number, with its check digit made right again."""
     body = _characters(F.substring(text, F.lit(1), F.length(text) - 1), key, (DIGITS,))
     unchecked = F.concat(F.regexp_replace(body, "[ -]", ""), F.lit("0"))
-    check = F.pmod(-_digit_sum(unchecked), F.lit(10)).cast("string")
-    return F.when((_digit_sum(plain) % 10 == 0) & (plain.cast("decimal(20,0)") > 0), F.concat(body, check))
+    return F.concat(body, F.pmod(-_digit_sum(unchecked), F.lit(10)).cast("string"))
+
+
+def _written(groups: tuple[str, ...], between: str = "") -> str:
+    """The pattern of a number in ``groups``, all parted by spaces or all by hyphens."""
+    return "(?:" + "|".join((separator + between).join(f"[0-9]{{{size}}}" for size in groups) for separator in " -") + ")(?![0-9])"
+
+
+def _cards(numbers: Column, key: str) -> Column:
+    """``numbers`` with the card numbers among them replaced.
+
+    A card number in a usual grouping is found whatever numbers stand beside
+    it: every place where one with a right check digit starts is marked, then
+    the marked ones are replaced from left to right. Without any, all the
+    numbers together may be one card number in an unusual grouping.
+    """
+    marked_card = "|".join(mark + _written(groups, f"{MARK}?") for mark, groups in CARD_GROUPS.items())
+
+    def mark(number: Column, ahead: Column) -> Column:
+        found = number
+        for letter, groups in reversed(CARD_GROUPS.items()):
+            found = F.when(_is_card(F.regexp_extract(ahead, f"^{_written(groups)}", 0)), F.concat(F.lit(letter), number)).otherwise(found)
+        return found
+
+    def replace(marked: Column) -> Column:
+        cards = F.regexp_extract_all(marked, F.lit(marked_card), F.lit(0))
+        parts = F.zip_with(F.split(marked, marked_card, -1), F.transform(cards, lambda card: _card(F.regexp_replace(card, MARK, ""), key)),
+                           lambda before, card: F.concat(F.regexp_replace(before, MARK, ""), F.coalesce(card, F.lit(""))))
+        return (F.when(marked.rlike(MARK), F.array_join(parts, ""))
+                .when(marked.rlike("^[0-9](?:[ -]?[0-9]){12,18}$") & _is_card(marked), _card(marked, key)).otherwise(marked))
+
+    # The longest usual grouping has 23 characters; one more shows whether its last number ends there.
+    each = F.lit("(?=([0-9 -]{1,24}))[0-9]+[ -]?")
+    marked = F.zip_with(F.regexp_extract_all(numbers, each, F.lit(0)), F.regexp_extract_all(numbers, each, F.lit(1)), mark)
+    return F.get(F.transform(F.array(F.array_join(marked, "")), replace), F.lit(0))
 
 
 def _date(text: Column, pattern: str, key: str) -> Column:
@@ -143,7 +187,7 @@ def pseudonym(value: Column, key: str) -> Column:
     found = (
         found.when(whole(PHONE), F.concat(country, _characters(number, key, (DIGITS,))))
         .when(whole("[0-9a-fA-F]{32,128}"), F.coalesce(hexadecimal, _characters(F.lower(value), key, ("0123456789abcdef",))))
-        .otherwise(_card(value, key))
+        .otherwise(_cards(value, key))
     )
     return F.coalesce(found, value)
 

@@ -85,7 +85,8 @@ def mask(spark, texts):
 # Personal data made up for the test.
 PRIVATE = ["jane.doe7@mail7.example.com", "4111 1111 1111 1111", "4111-1111-1111-1111", "192.168.0.12", "+1 (017) 555-7713", "123-45-6789",
            "1984-02-29", "29.02.1984", "02/29/1984", 'token = "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde"']
-HARMLESS = ["4111 1111 1111 1112", "31.04.2020", "1.2.3.4.5", "000-12-3456", "a@b", "", None, "version 3.0, page 12", "word " * 30_000, "a" * 50_000]
+HARMLESS = ["4111 1111 1111 1112", "31.04.2020", "1.2.3.4.5", "000-12-3456", "a@b", "", None, "version 3.0, page 12", "word " * 30_000, "a" * 50_000,
+            "1 23 " * 50_000, "4" * 40]
 
 
 def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
@@ -100,6 +101,27 @@ def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
     assert sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits[0]))) % 10 == 0
 
 
+# Card numbers made up for the test, in every usual grouping.
+CARDS = ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "3056 930902 5904", "4222222222222"]
+
+
+def test_card_numbers_beside_other_numbers_are_replaced(spark):
+    around = ["{} 12/27", "{} 12 27 123", "{} 123", "12 {}", "2023 {} 2027", "no. 7-{}-1", "{} 12345678901234567890"]
+    pairs = [(a, b) for a in CARDS for b in CARDS]
+    masked = mask(spark, CARDS + [f"{a} {b}" for a, b in pairs] + [text.format(card) for text in around for card in CARDS])
+    alone = dict(zip(CARDS, masked))
+    assert all(alone[card] != card for card in CARDS)
+    assert masked[len(CARDS):] == [f"{alone[a]} {alone[b]}" for a, b in pairs] + [text.format(alone[card]) for text in around for card in CARDS]
+
+
+def test_other_values_beside_numbers_are_replaced(spark):
+    # Made up for the test; the last is a card number in an unusual grouping.
+    values = ["192.168.0.12", "017-555-7713", "123-45-6789", "1984-02-29", "7jane@example.com", "41 1111 11111111 11"]
+    masked = mask(spark, values + [f"1234567 {v} 4111 1111 1111 1111" for v in values[:-1]] + CARDS[1:2])
+    assert all(v != m for v, m in zip(values, masked))
+    assert masked[len(values):-1] == [f"1234567 {m} {masked[-1]}" for m in masked[:len(values) - 1]]
+
+
 def test_invalid_numbers_and_plain_texts_stay(spark):
     assert mask(spark, HARMLESS) == HARMLESS
 
