@@ -4,10 +4,11 @@ Each rule rejects a document when one of its rates lies above a cutoff. Cutoffs
 are chosen for each stratum of documents from fixed candidates, on a holdout of
 documents labelled good or bad. A candidate is certified when an exact binomial
 test shows that it rejects no more than a stated part of the good documents. The
-tests share the allowed chance of error between all strata, rules and
-candidates, so all certified cutoffs hold at once. Of these the one that best
-separates bad from good is used; without a certified one, the rule rejects
-nothing in that stratum.
+tests share the allowed chance of error between all strata and rules, so all
+certified cutoffs hold at once. A rule's candidates need no share each: they are
+tested from the loosest to the strictest up to the first failure. Of the
+certified ones the one that best separates bad from good is used; without any,
+the rule rejects nothing in that stratum.
 """
 
 from __future__ import annotations
@@ -110,11 +111,13 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: f
     def tail(most: pd.Series, trials: pd.Series) -> pd.Series:
         return pd.Series([binomial_tail(int(k), int(n), allowed) for k, n in zip(most, trials)], dtype=float)
 
-    tested = counted.withColumn("chance", tail("good_rejected", "good")).withColumn("tests", F.count("*").over(Window.partitionBy()))
+    # A stricter cutoff never rejects fewer documents, so those up to the first failure are just those that pass.
+    tested = (counted.withColumn("chance", tail("good_rejected", "good"))
+              .withColumn("sequences", F.count("*").over(Window.partitionBy()) / len(CUTOFFS)))
     gain = F.col("bad_rejected") / F.greatest("bad", F.lit(1)) - F.col("good_rejected") / F.col("good")
     best = Window.partitionBy("stratum", "rule").orderBy(F.desc("gain"), F.desc("cutoff"))
     return (
-        tested.filter((F.col("good") > 0) & (F.col("chance") <= error_chance / F.col("tests"))).withColumn("gain", gain)
+        tested.filter((F.col("good") > 0) & (F.col("chance") <= error_chance / F.col("sequences"))).withColumn("gain", gain)
         .filter("gain > 0").withColumn("place", F.row_number().over(best)).filter("place = 1").select("stratum", "rule", "cutoff")
     )
 

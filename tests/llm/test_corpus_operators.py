@@ -98,6 +98,16 @@ def test_cutoffs_reject_bad_documents_and_are_certified(spark):
     assert abs(quality.binomial_tail(2, 10, 0.3) - 0.3827827864) < 1e-9
 
 
+def test_a_few_hundred_good_documents_certify_a_cutoff(spark):
+    # One stratum shares the chance of error between four rules: 349 good documents are enough, 348 are not.
+    counts = ["20L AS n_words", "IF(id < 50, 20L, 0L) AS n_symbols", "0L AS n_dup_lines", "0L AS n_repeat_words", "0L AS n_exclamations", "1L AS n_lines"]
+    for good, rules in ((349, ["symbols"]), (348, [])):
+        docs = spark.range(50 + good)
+        measured = docs.selectExpr("id AS doc_id", "'en' AS stratum", *counts)
+        labels = docs.selectExpr("id AS doc_id", "int(id >= 50) AS quality")
+        assert [r["rule"] for r in quality.certified_cutoffs(measured, labels).collect()] == rules
+
+
 def test_shards_are_even_and_steady(spark):
     shards = [f"s{i}" for i in range(10)]
     before, after = placement.lookup_table(shards, 10_007), placement.lookup_table(shards[:-1], 10_007)
