@@ -8,7 +8,7 @@ Rules:
   match.
 * Status follows ``ledgerspark.functions.status``.
 * The headline metrics hold one entry per KPI label (the definition's name,
-  else ``KPI_<id>``). Of a label's rows the greatest by
+  else ``KPI_<id>``, and ``KPI_`` alone without an id). Of a label's rows the greatest by
   ``(kpi_id, value, target_value)`` wins, nulls lowest. The printed status is
   always ``on_target``, as the slide shows it; ``computed_status`` carries the
   real one beside it.
@@ -86,17 +86,16 @@ def _labels(card: DataFrame, definitions: DataFrame) -> DataFrame:
         .select("kpi_id", F.col("name").alias("_name"))
         .dropDuplicates(["kpi_id"])
     )
-    label = F.coalesce(F.col("_name"), F.concat(F.lit("KPI_"), F.col("kpi_id").cast("string")))
+    label = F.coalesce(F.col("_name"), F.concat(F.lit("KPI_"), F.coalesce(F.col("kpi_id").cast("string"), F.lit(""))))
     return card.join(small_side(names, definitions), "kpi_id", "left").withColumn("label", label).drop("_name")
 
 
 def kpi_key_metrics(tables: Mapping[str, DataFrame], month: str) -> DataFrame:
     """``label, kpi_id, value, target, status, computed_status``: one headline row per label.
 
-    Rows without a label (no id and no name) are left out, since a label is a
-    map key on the slide.
+    Readings without an id share the label ``KPI_``.
     """
-    card = _labels(_month_card(tables, month), tables["kpi_definitions"]).where(F.col("label").isNotNull())
+    card = _labels(_month_card(tables, month), tables["kpi_definitions"])
     best = card.groupBy("label").agg(
         F.max(F.struct("kpi_id", "value", "target_value", "status")).alias("best")
     )

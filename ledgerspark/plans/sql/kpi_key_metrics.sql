@@ -14,13 +14,17 @@ FROM kpi_values v
 LEFT JOIN kpi_targets t ON t.kpi_id = v.kpi_id AND t.fiscal_month = v.fiscal_month
 WHERE v.fiscal_month = '2024-02'
 ),
+labelled AS (
+    SELECT card.*, coalesce(d.name, 'KPI_' || coalesce(CAST(card.kpi_id AS VARCHAR), '')) AS label
+    FROM card
+    LEFT JOIN kpi_definitions d ON d.kpi_id = card.kpi_id
+),
 ranked AS (
-    SELECT 'KPI_' || CAST(kpi_id AS VARCHAR) AS label, kpi_id, value, target_value, status,
-           row_number() OVER (PARTITION BY 'KPI_' || CAST(kpi_id AS VARCHAR)
+    SELECT label, kpi_id, value, target_value, status,
+           row_number() OVER (PARTITION BY label
                               ORDER BY kpi_id DESC NULLS LAST, value DESC NULLS LAST,
                                        target_value DESC NULLS LAST, status DESC NULLS LAST) AS rn
-    FROM card
-    WHERE kpi_id IS NOT NULL
+    FROM labelled
 )
 SELECT label, kpi_id, value, target_value AS target, 'on_target' AS status, status AS computed_status
 FROM ranked

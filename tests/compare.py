@@ -14,7 +14,7 @@ from ledgerspark.schemas import FINANCE_TABLES
 TOLERANCE = 1e-6
 
 
-def duckdb_rows(folder: str, sql: str, tables=FINANCE_TABLES) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(folder: str, sql: str, tables=(*FINANCE_TABLES, "kpi_definitions")) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in tables:

@@ -104,6 +104,13 @@ def test_key_metrics_use_definition_names(spark):
     assert [(r["label"], r["kpi_id"]) for r in got] == [("Refund share", 2)]
 
 
+def test_key_metrics_keep_readings_without_an_id(spark):
+    tables = catalog(spark, kpi_values=[reading(None, 5), reading(None, 8), reading(1, 10)],
+                     kpi_targets=[target(None, 4)], kpi_definitions=[(1, "Refund share", None, None, "ops", "%")])
+    got = {r["label"]: (r["kpi_id"], r["value"], r["target"]) for r in rows(kpi.kpi_key_metrics(tables, "2024-01"))}
+    assert got == {"KPI_": (None, 8.0, None), "Refund share": (1, 10.0, None)}
+
+
 def test_narrative_fallbacks(spark):
     with_blocks = catalog(spark, commentary_library=[(2, "t", "n", "b", None), (1, "t", "n", "a", None),
                                                      (3, "t", "n", "", None), (4, "t", "n", None, None)])
