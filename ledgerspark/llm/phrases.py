@@ -129,8 +129,9 @@ def _translate(texts: DataFrame, words: DataFrame, frequent: DataFrame, totals:
 
 def _marks(grams: DataFrame) -> np.ndarray:
     """A table of bits with those set that the phrases' hashes point to; its size does not depend on their number."""
-    rows = grams.groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
-    table = np.zeros((2**MARK_BITS // BUCKET + 1, BUCKET // 8), np.uint8)
+    place = F.col("mark") + 1
+    rows = grams.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    table = np.zeros((2**MARK_BITS // BUCKET, BUCKET // 8), np.uint8)
     for row in rows.toLocalIterator():
         table[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return table.ravel()
