@@ -174,7 +174,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     copies = rows.filter(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(
         F.count("*").alias("asked"), F.max("page_id").alias("response")).filter("asked > 1")
     same = F.col("page_id").eqNullSafe(F.col("response")) | F.col("response").isNull()
-    records = look_up(rows, stored(copies, "page-copies"), "digest").select(
+    records = look_up(rows, copies, "digest").select(
         page_record_id(F.col("page_id")).alias("record_id"), "url", "digest", F.octet_length("payload").alias("size"),
         F.when(same, F.col("payload")).alias("payload"), F.when(~same, page_record_id(F.col("response"))).alias("refers_to"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")

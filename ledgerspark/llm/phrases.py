@@ -11,11 +11,12 @@ frequent if both phrases one word shorter are, so few long ones are counted.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ CHUNK_WORDS = 2_000_000
 SPLIT_BYTES = 4_000_000
 # Filter entries that are merged in one group, about.
 GROUP_ENTRIES = 2_000_000
-# Size of the table that tells which shorter phrases are frequent: 2**27 bits, 16 MB.
-MARK_BITS = 27
+# Size of the table that tells which shorter phrases are frequent: 2**25 bits, 4 MB.
+MARK_BITS = 25
 # Bits of one row of that table.
 BUCKET = 32_768
 
@@ -68,14 +69,14 @@ def _number_texts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, tuple[_Numbers, list[np.ndarray]]] = {}
-        held = 0
+        held, task, written = 0, TaskContext.get().partitionId(), count()
 
         def chunks() -> Iterator[pa.RecordBatch]:
             for lang, (known, parts) in waiting.items():
                 numbers = np.concatenate(parts)
                 counts = np.bincount(numbers, minlength=len(known))[2:]
                 yield pa.RecordBatch.from_pydict({
-                    "chunk": [uuid.uuid4().hex], "lang": [lang], "words": pa.array([list(known)[2:]], pa.list_(pa.binary())),
+                    "chunk": [(task << 32) + next(written)], "lang": [lang], "words": pa.array([list(known)[2:]], pa.list_(pa.binary())),
                     "counts": pa.array([counts], pa.list_(pa.int64())), "numbers": [numbers.tobytes()]})
             waiting.clear()
 
@@ -91,7 +92,7 @@ def _number_texts(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    return stored(texts.mapInArrow(run, "chunk string, lang string, words array<binary>, counts array<long>, numbers binary"), "numbered-texts")
+    return stored(texts.mapInArrow(run, "chunk long, lang string, words array<binary>, counts array<long>, numbers binary"), "numbered-texts")
 
 
 def _frequent_words(words: DataFrame, least_count: int) -> DataFrame:
@@ -110,8 +111,8 @@ def _frequent_words(words: DataFrame, least_count: int) -> DataFrame:
 
 def _translate(texts: DataFrame, words: DataFrame, frequent: DataFrame, totals: DataFrame) -> DataFrame:
     """``(lang, n, ids)``: every chunk in common word numbers, 0 for breaks and words that are not frequent."""
-    table = (words.join(frequent.select("lang", "word", "id"), ["lang", "word"])
-             .groupBy("chunk", "lang").agg(F.collect_list("place").alias("places"), F.collect_list("id").alias("ids")))
+    common = words.join(frequent.select("lang", "word", "id"), ["lang", "word"], "left").fillna(0, "id")
+    table = common.groupBy("chunk").agg(F.collect_list("place").alias("places"), F.collect_list("id").alias("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +124,7 @@ def _translate(texts: DataFrame, words: DataFrame, frequent: DataFrame, totals:
                 found = found[np.r_[True, (found[1:] != 0) | (found[:-1] != 0)]]
                 yield pa.RecordBatch.from_pydict({"lang": [lang.as_py()], "n": [n.as_py()], "ids": [found.tobytes()]})
 
-    joined = texts.select("chunk", "lang", "numbers").join(table, ["chunk", "lang"]).join(totals, "lang")
+    joined = texts.select("chunk", "lang", "numbers").join(table, "chunk").join(totals, "lang")
     return stored(joined.select("lang", "n", "numbers", "places", "ids").mapInArrow(run, "lang string, n long, ids binary"), "common-texts")
 
 
@@ -144,7 +145,7 @@ def _mark(columns: list[np.ndarray]) -> np.ndarray:
 def _count(texts: DataFrame, length: int, bits: int, slices: int, least_count: int, marks: np.ndarray | None) -> DataFrame:
     """``(lang, n, key, a, mark)``: the phrases of ``length`` words found often enough; ``key`` holds four bytes per word number."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, n, ids in zip(*batch.columns):
                 ids = np.frombuffer(ids.as_py(), np.uint32)
@@ -166,9 +167,9 @@ def _count(texts: DataFrame, length: int, bits: int, slices: int, least_count: i
                 yield pa.RecordBatch.from_pylist(rows, _FILTERS)
 
     def merge(group: pa.Table) -> pa.Table:
-        filters = [quotient_filter.from_bytes(parts.as_py(), entries.as_py()) for parts, entries in zip(group["parts"], group["entries"])]
-        columns = [np.concatenate([found[i] for found, _ in filters]) for i in range(length)]
-        columns, counts = quotient_filter.combine(columns, np.concatenate([counts for _, counts in filters]))
+        found = [quotient_filter.from_bytes(parts.as_py(), entries.as_py()) for parts, entries in zip(group["parts"], group["entries"])]
+        columns = [np.concatenate([entries[i] for entries, _ in found]) for i in range(length)]
+        columns, counts = quotient_filter.combine(columns, np.concatenate([counts for _, counts in found]))
         often = counts >= least_count
         columns = quotient_filter.exchange([column[often] for column in columns], bits)
         keys = np.stack(columns, axis=1).astype(">u4")
@@ -177,8 +178,8 @@ def _count(texts: DataFrame, length: int, bits: int, slices: int, least_count: i
             "lang": pa.array([group["lang"][0].as_py()] * size, pa.string()), "n": pa.array([group["n"][0].as_py()] * size, pa.int64()),
             "key": pa.array([key.tobytes() for key in keys], pa.binary()), "a": pa.array(counts[often], pa.int64()), "mark": pa.array(_mark(columns), pa.int64())})
 
-    filters = texts.mapInArrow(count, "lang string, n long, slice int, entries long, parts array<binary>")
-    return stored(filters.groupBy("lang", "slice").applyInArrow(merge, "lang string, n long, key binary, a long, mark long"), f"phrases-{length}")
+    counted = texts.mapInArrow(filters, "lang string, n long, slice int, entries long, parts array<binary>")
+    return stored(counted.groupBy("lang", "slice").applyInArrow(merge, "lang string, n long, key binary, a long, mark long"), f"phrases-{length}")
 
 
 _FILTERS = pa.schema([("lang", pa.string()), ("n", pa.int64()), ("slice", pa.int32()), ("entries", pa.int64()), ("parts", pa.list_(pa.binary()))])
@@ -240,7 +241,7 @@ def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, best: int = BE
         marks = _marks(found)
     order = [F.desc("score"), F.desc("a")]
     # Ties at the limit are settled by the text, which is put together only now.
-    top = _scored(grams).withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= best)
+    top = _scored(stored(grams, "phrases")).withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= best)
     top = stored(top, "best-phrases")
     word_at = F.posexplode(F.transform(F.sequence(F.lit(0), (F.octet_length("key") / 4 - 1).cast("int")), lambda i: F.conv(
         F.hex(F.substring("key", 4 * i + 1, F.lit(4))), 16, 10).cast("long"))).alias("place", "id")

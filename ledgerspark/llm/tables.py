@@ -32,6 +32,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     are broadcast, and the rows that found theirs are spread evenly over the
     tasks of the join for the rest.
     """
+    table = stored(table, "looked-up")
     values = [name for name in table.columns if name not in (key, "asked")]
     frequent = F.col("asked") * FREQUENT > table.agg(F.sum("asked")).scalar()
     first = table.filter(frequent).select(key, F.struct(*values).alias("_first"))
