@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from ledgerspark.plans.sinks import save_document, save_documents
 from ledgerspark.schemas import FINANCE_TABLES
 from ledgerspark.session import shared_dir
 from ledgerspark.sources import store
-from ledgerspark.sources.catalog import load_tables
+from ledgerspark.sources.catalog import load_tables, table_path
 from ledgerspark.sources.catalog import source_scan as scan_tables
+from ledgerspark.streaming.ledger_feed import load_ledger_feed
 
 QUARTER = "Q1"
 VERSION = "BUDGET_2024"
@@ -35,6 +37,7 @@ QUARTER_MONTH = "2024-05"
 DELAY_DAYS = 90
 GRACE_DAYS = 10
 PREVIEW_ROWS = 5
+FEED_START = "2026-01-01 00:00"
 
 
 def _output(spark: SparkSession, out_dir: str | None, name: str, tables_dir: str) -> str:
@@ -65,6 +68,13 @@ def fact_store_by_month(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return store.fact_store_by_month(load_tables(spark, tables_dir), _output(spark, out_dir, "fact_store", tables_dir))
 
 
+def ledger_feed_load(spark: SparkSession, tables_dir: str, start: str = FEED_START, out_dir: str | None = None) -> DataFrame:
+    """Store the ledger posted before ``start`` (UTC) and add everything since as a stream; a rerun goes on where it stopped."""
+    root = _output(spark, out_dir, "ledger_feed", tables_dir)
+    since = datetime.fromisoformat(start)
+    return load_ledger_feed(spark, table_path(spark, tables_dir, "gl_actuals"), f"{root}/since-{since:%Y%m%dT%H%M%S}", since)
+
+
 # --- Documents ---------------------------------------------------------------
 
 def variance_json(spark: SparkSession, tables_dir: str, quarter: str = QUARTER, version: str = VERSION,

@@ -37,6 +37,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_path(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Where a folder keeps a table: ``<name>.parquet``, or ``<name>`` without the suffix; null when it has neither."""
+    paths = (f"{folder.rstrip('/')}/{name}.parquet", f"{folder.rstrip('/')}/{name}")
+    return next((path for path in paths if path_exists(spark, path)), None)
+
+
 def list_table_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """Tables stored in a folder: ``name.parquet`` files or folders, and plain folders.
 
@@ -101,21 +107,16 @@ class TableCatalog(Mapping[str, DataFrame]):
         self.names = tuple(names)
         self._overrides = dict(overrides or {})
         self._loaded: dict[str, DataFrame] = {}
-        self._present: dict[str, bool] = {}
+        self._paths: dict[str, str | None] = {}
 
     def _locate(self, name: str) -> str | None:
-        if self.folder is None:
-            return None
-        for candidate in (f"{self.folder}/{name}.parquet", f"{self.folder}/{name}"):
-            if path_exists(self.spark, candidate):
-                return candidate
-        return None
+        if name not in self._paths:
+            self._paths[name] = table_path(self.spark, self.folder, name) if self.folder else None
+        return self._paths[name]
 
     def present(self, name: str) -> bool:
         """Whether the table exists in the folder or was passed in."""
-        if name not in self._present:
-            self._present[name] = name in self._overrides or self._locate(name) is not None
-        return self._present[name]
+        return name in self._overrides or self._locate(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._loaded:

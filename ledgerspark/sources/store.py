@@ -6,9 +6,11 @@ table (the month filter becomes a partition filter). Labels are stored
 exactly as given: malformed, empty and null labels get partitions of their
 own, and nothing is cleaned or deduplicated. Every full load is a folder of its
 own and readers take the newest complete one, so a corrected month leaves no old
-partition behind, a failed load changes nothing, and no load deletes another.
-Rows that arrive later by file (``ledgerspark.streaming``) lie beside the loads
-and are read with them.
+partition behind, a failed load changes nothing, and no load deletes another;
+``superseded_paths`` lists what may be deleted. Rows that arrive later by file
+(``ledgerspark.streaming``) lie beside the loads, one folder per batch, and are
+read with the newest load. A full load holds everything that had arrived when it
+began. It records these batches first, so that they are not read a second time.
 
 Before writing, rows are rebalanced on the month: rows of a month go to the
 same writer tasks, and adaptive execution splits a month that is much larger
@@ -32,7 +34,7 @@ from pyspark.sql import types as T
 
 from ledgerspark.frames import union_all
 from ledgerspark.schemas import SCHEMAS
-from ledgerspark.sources.catalog import conform, list_table_paths
+from ledgerspark.sources.catalog import conform, list_table_paths, path_exists
 
 MONTH_KEYED_TABLES = ("gl_actuals", "budget_lines", "cloud_costs", "marketing_spend", "kpi_values", "kpi_targets")
 MONTH = "fiscal_month"
@@ -72,17 +74,18 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: st
     )
 
 
-def read_month_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a month-partitioned table back with its declared schema.
+def read_month_partitioned(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read a month-partitioned table, of one folder or several batches beside each other, back with its declared schema.
 
     The schema is given explicitly so partition labels such as ``202406``
     stay text instead of being inferred as numbers.
     """
+    base, paths = (paths, [paths]) if isinstance(paths, str) else (paths[0].rpartition("/")[0], paths)
     data_fields = [f for f in schema.fields if f.name != MONTH]
-    stored = spark.read.schema(T.StructType([*data_fields, T.StructField(MONTH, T.StringType(), True)])).parquet(path)
+    columns = T.StructType([*data_fields, T.StructField(MONTH, T.StringType(), True)])
+    stored = spark.read.schema(columns).option("basePath", base).parquet(*paths)
     # Only a table with empty labels needs two scans; a single one lets joins prune its partitions at run time.
-    empty_partition = spark._jvm.org.apache.hadoop.fs.Path(path, f"{MONTH}=%01")
-    if not empty_partition.getFileSystem(spark._jsc.hadoopConfiguration()).exists(empty_partition):
+    if not any(path_exists(spark, f"{path}/{MONTH}=%01") for path in paths):
         return conform(stored, schema)
     labelled = stored.where(~F.col(MONTH).eqNullSafe(EMPTY_LABEL))
     empty = stored.where(F.col(MONTH) == EMPTY_LABEL).withColumn(MONTH, F.lit(""))
@@ -95,35 +98,77 @@ def write_by_month(df: DataFrame, path: str) -> None:
     df.withColumn(MONTH, label).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
 
 
-def arrivals_path(store_dir: str, name: str) -> str:
-    """Where rows loaded by file are kept, apart from the full loads."""
-    return f"{store_dir.rstrip('/')}/{name}/arrivals"
+def new_load() -> str:
+    """A name for a full load; names sort by the time at which they were taken."""
+    return f"load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _stored_parts(spark: SparkSession, store_dir: str, name: str) -> list[str]:
-    """The newest complete full load of a table, and its arrivals, as far as they exist."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(f"{store_dir.rstrip('/')}/{name}")
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = [entry.getPath() for entry in files.listStatus(root)] if files.exists(root) else []
-    loads = [path for path in found if path.getName().startswith("load-")
-             and files.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))]
-    newest = [max(loads, key=lambda path: path.getName()).toString()] if loads else []
-    arrived = [path.toString() for path in found if path.getName() == "arrivals"
-               and files.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata"))]
-    return newest + arrived
+def load_time(load: str) -> float:
+    """When the load of this name was taken, in seconds since 1970."""
+    return int(load.split("-")[1]) / 1e9
+
+
+def arrival_path(store_dir: str, name: str, feed: str, batch: int) -> str:
+    """A new folder for one batch of a feed. A batch that is written again after a failure gets another one."""
+    return f"{store_dir.rstrip('/')}/{name}/arrivals/batch={feed}-{batch:012d}-{time.time_ns():020d}"
+
+
+def _complete(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name to path of the folders in ``folder`` that were written to the end, in order."""
+    return {name: path for name, path in list_table_paths(spark, folder).items() if path_exists(spark, f"{path}/_SUCCESS")}
+
+
+def _arrived(spark: SparkSession, root: str) -> dict[str, str]:
+    """``batch=<feed>-<number>`` to path for every batch that arrived, repeated ones once."""
+    return {name.rpartition("-")[0]: path for name, path in _complete(spark, f"{root}/arrivals").items()}
+
+
+def stored_parts(spark: SparkSession, store_dir: str, name: str) -> tuple[str | None, list[str]]:
+    """Path of the newest complete full load of a table, if any, and those of the batches that arrived since."""
+    root = f"{store_dir.rstrip('/')}/{name}"
+    loads = [item for item in _complete(spark, root).items() if item[0].startswith("load-")]
+    arrived = _arrived(spark, root)
+    if not loads:
+        return None, list(arrived.values())
+    load, path = loads[-1]
+    record = f"{root}/contents/{load}"
+    held = {row["value"] for row in spark.read.text(record).toLocalIterator()} if arrived and path_exists(spark, record) else set()
+    return path, [path for batch, path in arrived.items() if batch not in held]
+
+
+def superseded_paths(spark: SparkSession, store_dir: str, name: str) -> list[str]:
+    """Folders of a stored table that no reader uses any more, for a clean-up when no report is running.
+
+    These are earlier full loads, unfinished ones that are older than the newest,
+    and batches that the newest load contains. Nothing here deletes them.
+    """
+    root = f"{store_dir.rstrip('/')}/{name}"
+    newest, since = stored_parts(spark, store_dir, name)
+    loads = [path for load, path in list_table_paths(spark, root).items() if load.startswith("load-")]
+    return [path for path in loads if newest and path < newest] + [path for path in _arrived(spark, root).values() if path not in since]
 
 
 def fact_store_by_month(tables: Mapping[str, DataFrame], store_dir: str,
-                        names: Iterable[str] = MONTH_KEYED_TABLES) -> DataFrame:
+                        names: Iterable[str] = MONTH_KEYED_TABLES, load: str | None = None) -> DataFrame:
     """Store each table as a new full load under ``<store_dir>/<name>``; return the manifest.
 
-    The manifest has one row per ``(table_name, fiscal_month)`` with
+    The tables must hold all rows known so far, those that arrived by file
+    included: the new load takes the place of everything stored before it. The
+    manifest has one row per ``(table_name, fiscal_month)`` with
     ``row_count``, counted from the files of this load, not from the input.
     """
     names = list(names)
-    load = f"load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    paths = {name: f"{store_dir.rstrip('/')}/{name}/{load}" for name in names}
-    _each(lambda name: write_by_month(tables[name], paths[name]), names)
+    load = load or new_load()
+    roots = {name: f"{store_dir.rstrip('/')}/{name}" for name in names}
+    paths = {name: f"{root}/{load}" for name, root in roots.items()}
+
+    def store(name: str) -> None:
+        spark = tables[name].sparkSession
+        if held := list(_arrived(spark, roots[name])):
+            spark.createDataFrame([(batch,) for batch in held], "value string").write.text(f"{roots[name]}/contents/{load}")
+        write_by_month(tables[name], paths[name])
+
+    _each(store, names)
     manifests = []
     for name in names:
         table = tables[name]
@@ -137,13 +182,13 @@ def fact_store_by_month(tables: Mapping[str, DataFrame], store_dir: str,
 
 
 def open_fact_store(spark: SparkSession, store_dir: str, names: Iterable[str] = MONTH_KEYED_TABLES) -> dict[str, DataFrame]:
-    """The stored tables, typed, for use as catalog overrides: the newest full load and all arrivals."""
+    """The stored tables, typed, for use as catalog overrides: the newest full load and what arrived since."""
     opened = {}
     for name in names:
-        parts = _stored_parts(spark, store_dir, name)
+        parts = [paths for paths in stored_parts(spark, store_dir, name) if paths]
         if not parts:
             raise FileNotFoundError(f"{store_dir} holds no complete load of {name}")
-        opened[name] = union_all(read_month_partitioned(spark, path, SCHEMAS[name]) for path in parts)
+        opened[name] = union_all(read_month_partitioned(spark, paths, SCHEMAS[name]) for paths in parts)
     return opened
 
 
