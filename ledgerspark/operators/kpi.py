@@ -22,13 +22,15 @@ fiscal_month)``; for one month both sides are filtered in the scan first.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.frames import small_side
-from ledgerspark.functions.status import ON_TARGET, kpi_status
+from ledgerspark.functions.months import first_day, is_month_label
+from ledgerspark.functions.status import ABOVE_TARGET, BELOW_TARGET, ON_TARGET, kpi_status
 
 SCORECARD_COLUMNS = [
     "fiscal_month", "kpi_id", "value", "notes", "target_value", "traffic_light_thresholds", "status",
@@ -109,6 +111,35 @@ def kpi_key_metrics(tables: Mapping[str, DataFrame], month: str) -> DataFrame:
     )
 
 
+def kpi_owner_review(tables: Mapping[str, DataFrame], month: str) -> DataFrame:
+    """Every defined KPI with its owner, its reading in ``month`` and how long it has been off target.
+
+    Of several readings for a month the greatest by value, target and status
+    counts. ``change`` is against the reading of the month before.
+    ``months_off_target`` counts unbroken calendar months, ``month`` included; a
+    month without a reading, or with any other status, ends the count.
+    """
+    if not re.fullmatch("[0-9]{4}-(0[1-9]|1[0-2])", month):
+        raise ValueError(f"month must be written as yyyy-MM, not {month!r}")
+    label = F.col("fiscal_month")
+    until = is_month_label(label) & (label <= F.lit(month)) & F.col("kpi_id").isNotNull()
+    card = _scorecard(tables["kpi_values"].where(until), tables["kpi_targets"].where(until))
+    readings = card.groupBy("kpi_id", "fiscal_month").agg(F.max(F.struct("value", "target_value", "status")).alias("reading"))
+    ago = F.months_between(first_day(F.lit(month)), first_day(label)).cast("int")
+    off = F.col("reading.status").isin(ABOVE_TARGET, BELOW_TARGET)
+    # The months off target, latest first, are unbroken as long as their places count up with the months passed.
+    place = F.row_number().over(Window.partitionBy("kpi_id", "off").orderBy("ago")) - 1
+    reviewed = readings.withColumns({"ago": ago, "off": F.coalesce(off, F.lit(False))}).withColumn("place", place).groupBy("kpi_id").agg(
+        F.max(F.when(F.col("ago") == 0, F.col("reading"))).alias("now"),
+        F.max(F.when(F.col("ago") == 1, F.col("reading.value"))).alias("before"),
+        F.count_if(F.col("off") & (F.col("ago") == F.col("place"))).alias("months_off_target"))
+    return tables["kpi_definitions"].select("kpi_id", "name", "owner", "display_format").join(reviewed, "kpi_id", "left").select(
+        "kpi_id", "name", "owner", "display_format",
+        F.col("now.value").cast("double").alias("value"), F.col("now.target_value").cast("double").alias("target"), F.col("now.status").alias("status"),
+        (F.col("now.value") - F.col("before")).cast("double").alias("change"),
+        F.coalesce("months_off_target", F.lit(0)).cast("int").alias("months_off_target"))
+
+
 def commentary_text(commentary_library: DataFrame) -> DataFrame:
     """One row: ``block_rows`` (all blocks), ``text_blocks`` (non-empty) and their joined ``text``.
 

@@ -340,17 +340,13 @@ def _windowed(ends: DataFrame, totals: DataFrame, condition: Column, alias: str)
     return F.broadcast(ends).join(totals, condition, "inner").groupBy("as_of").agg(_total(alias).alias(alias))
 
 
-def runway_history(tables: Mapping[str, DataFrame], delay_days: int | None = 0) -> DataFrame:
-    """Runway as it stood at the latest cash date of every month with cash rows.
+def _past_projections(tables: Mapping[str, DataFrame], delay: int) -> DataFrame:
+    """The projection from the latest cash date of every month with cash rows, keyed by ``as_of``.
 
-    For each such date ``d`` the result equals ``runway_summary`` computed as
-    if ``d`` were the latest date: cash summed over rows dated ``d``, burn
-    windows ending at ``d``, projection from the month after ``d``; the other
-    tables are not cut at ``d``. Facts are first reduced to per-month and
-    per-day totals, so the range join that places them into each month end's
-    window compares small aggregates, not rows.
+    Facts are first reduced to per-month and per-day totals, so the range join
+    that places them into each month end's window compares small aggregates,
+    not rows.
     """
-    delay = 0 if delay_days is None else int(delay_days)
     cash = tables["cash_balances"]
     daily = cash.where(F.col("date").isNotNull()).groupBy("date").agg(_total("ending_cash").alias("cash"))
     ends = daily.groupBy(month_of(F.col("date")).alias("_month")).agg(
@@ -393,7 +389,33 @@ def runway_history(tables: Mapping[str, DataFrame], delay_days: int | None = 0)
         .groupBy(F.col("planned_month").alias("month"))
         .agg(_total("planned_amount").alias("capex"))
     )
-    projection = _project(starts, capex, ["as_of"], [])
+    return _project(starts, capex, ["as_of"], [])
+
+
+def runway_history(tables: Mapping[str, DataFrame], delay_days: int | None = 0) -> DataFrame:
+    """Runway as it stood at the latest cash date of every month with cash rows.
+
+    For each such date ``d`` the result equals ``runway_summary`` computed as
+    if ``d`` were the latest date: cash summed over rows dated ``d``, burn
+    windows ending at ``d``, projection from the month after ``d``; the other
+    tables are not cut at ``d``.
+    """
+    projection = _past_projections(tables, 0 if delay_days is None else int(delay_days))
     return _summarize(projection, ["as_of"]).select(
         "as_of", "current_cash", "monthly_burn", "runway_months"
     ).orderBy("as_of")
+
+
+def runway_backtest(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Past projections beside the cash later held: ``as_of, month, months_ahead, projected_cash, actual_cash, error``.
+
+    Each month end's projection is the one that ``runway_projection`` would have
+    given had it been the latest cash date. Its months are matched with the cash
+    at their own last cash date; months without cash rows are left out.
+    """
+    projection = _past_projections(tables, 0)
+    held = projection.groupBy("as_of").agg(cents(F.max("current_cash")).alias("actual")).select(
+        month_of(F.col("as_of")).alias("month"), "actual")
+    return projection.where(F.col("n").isNotNull()).join(held, "month").select(
+        "as_of", "month", F.col("n").alias("months_ahead"), as_double("cash").alias("projected_cash"),
+        as_double("actual").alias("actual_cash"), as_double(F.col("cash") - F.col("actual")).alias("error"))

@@ -20,7 +20,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import audits, burn, calendar, cash, kpi, profiling, runway, spend, variance
+from ledgerspark.operators import (
+    audits, burn, calendar, cash, conformed, costs, kpi, profiling, runway, spend, statement, variance,
+)
 from ledgerspark.plans import documents
 from ledgerspark.plans.sinks import save_document, save_documents
 from ledgerspark.schemas import FINANCE_TABLES
@@ -75,6 +77,19 @@ def ledger_feed_load(spark: SparkSession, tables_dir: str, start: str = FEED_STA
     return load_ledger_feed(spark, table_path(spark, tables_dir, "gl_actuals"), f"{root}/since-{since:%Y%m%dT%H%M%S}", since)
 
 
+def conformed_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the repaired ledger in one pass, accepted and rejected rows apart, and return all of it.
+
+    Each run has a folder of its own. Its ``outcome=accepted`` is the ledger to
+    report from, and ``outcome=rejected`` holds the other rows with their reason.
+    """
+    path = f"{_output(spark, out_dir, 'conformed_ledger', tables_dir)}/{store.new_load()}"
+    rows = conformed.conformed_ledger(load_tables(spark, tables_dir))
+    outcome = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
+    rows.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 # --- Documents ---------------------------------------------------------------
 
 def variance_json(spark: SparkSession, tables_dir: str, quarter: str = QUARTER, version: str = VERSION,
@@ -282,6 +297,10 @@ def runway_history(spark: SparkSession, tables_dir: str, delay_days: int = 0) ->
     return runway.runway_history(load_tables(spark, tables_dir), delay_days)
 
 
+def runway_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runway.runway_backtest(load_tables(spark, tables_dir))
+
+
 # --- Spend ---------------------------------------------------------------------
 
 def cloud_detail(spark: SparkSession, tables_dir: str, month: str = MONTH) -> DataFrame:
@@ -313,6 +332,24 @@ def breakdown_all_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend.breakdown_all_months(load_tables(spark, tables_dir))
 
 
+# --- Costs and statements ------------------------------------------------------
+
+def shared_cost_allocation(spark: SparkSession, tables_dir: str, shared: Iterable[int] = costs.SHARED_DEPARTMENTS) -> DataFrame:
+    return costs.shared_cost_allocation(load_tables(spark, tables_dir), shared)
+
+
+def marketing_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return costs.marketing_ledger_reconciliation(load_tables(spark, tables_dir))
+
+
+def project_cost_summary(spark: SparkSession, tables_dir: str, version: str = VERSION) -> DataFrame:
+    return costs.project_cost_summary(load_tables(spark, tables_dir), version)
+
+
+def income_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return statement.income_statement(load_tables(spark, tables_dir))
+
+
 # --- KPI -----------------------------------------------------------------------
 
 def kpi_scorecard(spark: SparkSession, tables_dir: str, month: str = MONTH) -> DataFrame:
@@ -327,6 +364,10 @@ def kpi_key_metrics(spark: SparkSession, tables_dir: str, month: str = MONTH) ->
     return kpi.kpi_key_metrics(load_tables(spark, tables_dir), month)
 
 
+def kpi_owner_review(spark: SparkSession, tables_dir: str, month: str = MONTH) -> DataFrame:
+    return kpi.kpi_owner_review(load_tables(spark, tables_dir), month)
+
+
 def kpi_narrative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The slide narrative of every month with KPI readings."""
     names = (*FINANCE_TABLES, "commentary_library")
