@@ -12,9 +12,11 @@ Rules:
   ``(kpi_id, value, target_value)`` wins, nulls lowest. The printed status is
   always ``on_target``, as the slide shows it; ``computed_status`` carries the
   real one beside it.
-* The narrative joins the non-empty commentary blocks with spaces, ordered by
-  ``block_id``, ignoring month and topic. A library whose blocks are all empty
-  gives a fixed sentence; no library gives a sentence naming the month.
+* The narrative joins the commentary blocks that have text with spaces, ordered
+  by ``block_id``, whatever their topic. The month's label takes the place of
+  every ``{{ month }}``; a block with another mark, for which there is no value,
+  is left out. A library without usable blocks gives a fixed sentence; no library
+  gives a sentence naming the month.
 
 Plan: the readings-to-targets join is an equi-join on ``(kpi_id,
 fiscal_month)``; for one month both sides are filtered in the scan first.
@@ -36,6 +38,9 @@ SCORECARD_COLUMNS = [
     "fiscal_month", "kpi_id", "value", "notes", "target_value", "traffic_light_thresholds", "status",
 ]
 
+# Stands for the month in a commentary block.
+MONTH_MARK = r"\{\{\s*month\s*\}\}"
+
 # Narrative texts used when the commentary library has no usable block: the
 # first when the library has rows but no text, the second (with the month)
 # when the library is empty or absent.
@@ -92,12 +97,14 @@ def _labels(card: DataFrame, definitions: DataFrame) -> DataFrame:
     return card.join(small_side(names, definitions), "kpi_id", "left").withColumn("label", label).drop("_name")
 
 
-def kpi_key_metrics(tables: Mapping[str, DataFrame], month: str) -> DataFrame:
+def kpi_key_metrics(tables: Mapping[str, DataFrame], month: str, named: bool = True) -> DataFrame:
     """``label, kpi_id, value, target, status, computed_status``: one headline row per label.
 
-    Readings without an id share the label ``KPI_``.
+    Readings without an id share the label ``KPI_``. Without ``named`` the
+    definitions are not read and every label is made of the id.
     """
-    card = _labels(_month_card(tables, month), tables["kpi_definitions"])
+    definitions = tables["kpi_definitions"]
+    card = _labels(_month_card(tables, month), definitions if named else definitions.limit(0))
     best = card.groupBy("label").agg(
         F.max(F.struct("kpi_id", "value", "target_value", "status")).alias("best")
     )
@@ -141,19 +148,21 @@ def kpi_owner_review(tables: Mapping[str, DataFrame], month: str) -> DataFrame:
 
 
 def commentary_text(commentary_library: DataFrame) -> DataFrame:
-    """One row: ``block_rows`` (all blocks), ``text_blocks`` (non-empty) and their joined ``text``.
+    """One row: ``block_rows`` (all blocks), ``text_blocks`` (usable ones) and their joined ``text``.
 
-    The library is a small set of reusable text blocks; its non-empty blocks
-    are ordered by ``block_id`` and joined with single spaces.
+    The library is a small set of reusable text blocks; its usable ones are
+    ordered by ``block_id`` and joined with single spaces. The text still holds
+    the marks for the month.
     """
-    usable = F.col("text_md").isNotNull() & (F.col("text_md") != F.lit(""))
+    text = F.btrim("text_md", F.lit(" \t\r\n"))
+    usable = F.coalesce((text != F.lit("")) & ~F.regexp_replace(text, MONTH_MARK, "").contains("{{"), F.lit(False))
     return commentary_library.agg(
         F.count(F.lit(1)).alias("block_rows"),
         F.count_if(usable).alias("text_blocks"),
         F.array_join(
             F.transform(
-                F.array_sort(F.collect_list(F.when(usable, F.struct("block_id", "text_md")))),
-                lambda block: block["text_md"],
+                F.array_sort(F.collect_list(F.when(usable, F.struct("block_id", text.alias("text"))))),
+                lambda block: block["text"],
             ),
             " ",
         ).alias("text"),
@@ -166,7 +175,7 @@ def narrative_for(month: Column) -> Column:
     return (
         F.when(F.col("block_rows") == 0, fallback)
         .when(F.col("text_blocks") == 0, F.lit(NO_COMMENTARY))
-        .otherwise(F.col("text"))
+        .otherwise(F.regexp_replace(F.col("text"), F.lit(MONTH_MARK), month))
     )
 
 

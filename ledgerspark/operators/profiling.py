@@ -126,18 +126,24 @@ def foreign_key_audit(tables: Mapping[str, DataFrame],
 
 
 def table_preview(table: DataFrame, n: int = 5) -> DataFrame:
-    """``n`` sample rows with all columns, the same rows on every run over the same data.
+    """``n`` sample rows with all columns, the same rows on every run over the same stored data.
 
-    Rows are ranked by a hash of their whole content, a top-n that each task
-    computes on its own rows before a final merge, so no sort of the table is
-    needed and the choice does not depend on file or partition order.
+    They are the first rows of the table's first file by name. Further files are
+    read only if that one holds too few, so a preview costs the same however large
+    the table is. Rows that were not read from files are taken as they come.
     """
     if n < 0:
         raise ValueError("n must be non-negative")
-    columns = [F.col(f"`{c}`") for c in table.columns]
-    return (
-        table.withColumn("_rank", F.xxhash64(*columns))
-        .orderBy("_rank", *columns)
-        .limit(n)
-        .drop("_rank")
-    )
+    chosen = table.limit(0)
+    missing = n
+    for path in sorted(table.inputFiles()) or [None]:
+        rows = table
+        if path is not None:
+            # A path without a host is written with one slash or with three.
+            own = F.col("_metadata.file_path").isin(path, path.replace(":///", ":/", 1))
+            rows = table.where(own & (F.col("_metadata.row_index") < missing))
+        chosen = chosen.unionByName(rows.limit(missing))
+        missing = n - chosen.count()
+        if missing <= 0:
+            break
+    return chosen

@@ -96,22 +96,25 @@ def breakdown_json(tables: Mapping[str, DataFrame], month: str) -> DataFrame:
 
 
 def kpi_slide_json(tables: Mapping[str, DataFrame], month: str) -> DataFrame:
-    """``month``, ``kpis``, ``key_metrics`` (label to value, target, status) and ``narrative``."""
+    """``month``, ``kpis``, ``key_metrics`` (label to value, target, status) and ``narrative``.
+
+    The slide needs only readings and targets: KPIs are labelled by their id, and
+    the narrative is the sentence that names the month.
+    """
     card = kpi_ops.kpi_scorecard(tables, month)
     order = [F.col("kpi_id"), F.col("value"), F.col("target_value")]
     kpis = card.agg(ordered_records(card, order, kpi_ops.SCORECARD_COLUMNS))
-    metrics = kpi_ops.kpi_key_metrics(tables, month)
+    metrics = kpi_ops.kpi_key_metrics(tables, month, named=False)
     key_metrics = metrics.agg(
         F.map_from_entries(F.collect_list(F.struct("label", F.struct("value", "target", "status"))))
     )
-    narrative = kpi_ops.kpi_narrative(tables, month).select("narrative")
     spark = card.sparkSession
     return spark.range(1).select(
         to_document(
             F.lit(month).alias("month"),
             kpis.scalar().alias("kpis"),
             key_metrics.scalar().alias("key_metrics"),
-            narrative.scalar().alias("narrative"),
+            F.lit(kpi_ops.DEFAULT_NARRATIVE % month).alias("narrative"),
         ).alias("document")
     )
 

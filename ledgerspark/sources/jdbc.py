@@ -11,6 +11,7 @@ the finance tables of a schema as a typed catalog.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def discover_tables(spark: SparkSession, url: str, schema: str, properties: Mapp
 
 
 def read_table(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
-               split_column: str | None = None, lower: int | None = None, upper: int | None = None,
+               split_column: str | None = None, lower: int | str | None = None, upper: int | str | None = None,
                partitions: int | None = None) -> DataFrame:
     """Read one table; with a split column, as ``partitions`` parallel range queries."""
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**properties)
@@ -52,17 +53,38 @@ def read_table(spark: SparkSession, url: str, table: str, properties: Mapping[st
     return reader.load()
 
 
+@dataclass(frozen=True)
+class Split:
+    """How to read a table in parallel: ``partitions`` ranges of a numeric, date or timestamp ``column``.
+
+    ``lower`` and ``upper`` only place the ranges; rows beyond them, and those
+    with a null, are read as well.
+    """
+
+    column: str
+    lower: int | str
+    upper: int | str
+    partitions: int
+
+
 def jdbc_catalog(spark: SparkSession, url: str, schema: str, properties: Mapping[str, str],
-                 names: Iterable[str] = FINANCE_TABLES, qualify: bool = True) -> TableCatalog:
+                 names: Iterable[str] = FINANCE_TABLES, qualify: bool = True,
+                 splits: Mapping[str, Split] | None = None) -> TableCatalog:
     """The finance tables of a database schema as a typed catalog.
 
     Tables the schema does not have load as empty typed tables, as with a
-    folder. Table discovery is one small metadata query.
+    folder. Table discovery is one small metadata query. Each table named in
+    ``splits`` is read over several connections, all others over one: give one
+    for every table too large for a single task.
     """
+    splits = splits or {}
+    if unknown := set(splits) - set(names):
+        raise ValueError(f"splits for tables that are not read: {', '.join(sorted(unknown))}")
     present = {row["table_name"] for row in discover_tables(spark, url, schema, properties).toLocalIterator()}
-    overrides = {
-        name: read_table(spark, url, f"{schema}.{name}" if qualify else name, properties)
-        for name in names
-        if name in present
-    }
+    overrides = {}
+    for name in names:
+        if name in present:
+            split = splits.get(name)
+            ranges = (split.column, split.lower, split.upper, split.partitions) if split else ()
+            overrides[name] = read_table(spark, url, f"{schema}.{name}" if qualify else name, properties, *ranges)
     return TableCatalog(spark, None, names, overrides)

@@ -1,4 +1,4 @@
-"""Burn and runway rules on small tables built here."""
+"""Rules of burn, cash and runway, each on the fewest rows that show it."""
 
 from __future__ import annotations
 
@@ -10,207 +10,174 @@ import pytest
 from ledgerspark.operators import burn, cash, runway
 from tests.tables import catalog, ledger
 
-ACCOUNTS = [(101, "Licences", "Revenue", "Sales"), (301, "Rent", "Opex", "Premises"), (302, "travel", "opex", "Staff")]
-DEPARTMENTS = [(1, 10, "Outreach", "N-1", "lead", "Marketing"), (1, 20, "Platform", "N-2", "lead", "IT")]
+RUNNING, TOOLS, LOANS = 1, 2, 3
+CHART = [(RUNNING, "Running", "Opex", "R"), (TOOLS, "Tools", "Opex ", "R"), (LOANS, "Loans", None, "L")]
+UNITS = [(0, 1, "Mill", "M", None, "Making"), (0, 2, "Depot", "D", None, "Moving"), (0, 3, "Attic", "A", None, None)]
 
 
 def rows(df):
-    return [r.asDict() for r in df.collect()]
+    return [tuple(r) for r in df.collect()]
 
 
-def cash_row(date, account, ending):
-    return (date, account, 0, 0, ending)
+# --- Burn --------------------------------------------------------------------
 
+def burn_of(spark, *ledger_rows, accounts=CHART, departments=UNITS):
+    return catalog(spark, accounts=accounts, departments=departments, gl_actuals=[ledger(*row) for row in ledger_rows])
 
-def payroll(date, gross, taxes=0, benefits=0, contractor=0, capitalized=0):
-    return (date, date, date, 10, gross, taxes, benefits, contractor, capitalized)
 
+def test_burn_is_ranked_and_averaged_over_active_months(spark):
+    tables = burn_of(spark, ("2030-02", RUNNING, 1, 5), ("2030-02", RUNNING, 1, None), ("2030-11", RUNNING, 1, 7),
+                     ("2030-11", RUNNING, 2, 20), ("30-11", RUNNING, 2, 10), ("30-11", RUNNING, 2, 10))
+    assert rows(burn.burn_by_function(tables)) == [("Moving", 40, 2, 20), ("Making", 12, 2, 6)]
+    assert set(rows(burn.monthly_burn_by_function(tables))) == {
+        ("Making", "2030-02", 5), ("Making", "2030-11", 7), ("Moving", "2030-11", 20), ("Moving", "30-11", 20)}
 
-def capex(month, amount):
-    return (1, 10, "Racks", month, amount, "Planned", True, 0)
 
+@pytest.mark.parametrize("row", [("2030-02", TOOLS, 1, 1), ("2030-02", LOANS, 1, 1), ("2030-02", 99, 1, 1), ("2030-02", None, 1, 1),
+                                 ("2030-02", RUNNING, 3, 1), ("2030-02", RUNNING, 99, 1), ("2030-02", RUNNING, None, 1), (None, RUNNING, 1, 1)])
+def test_burn_leaves_out_other_accounts_and_rows_without_function_or_month(spark, row):
+    assert rows(burn.burn_by_function(burn_of(spark, row))) == []
+
+
+def test_empty_dimensions_change_what_burn_means(spark):
+    every_account = burn_of(spark, ("2030-02", LOANS, 1, 1), ("2030-02", None, 1, 2), accounts=[])
+    assert rows(burn.burn_by_function(every_account)) == [("Making", 3, 1, 3)]
+    assert rows(burn.opex_ledger_lines(every_account["gl_actuals"], every_account["accounts"])) == rows(every_account["gl_actuals"])
+    no_function = burn_of(spark, ("2030-02", RUNNING, 1, 1), ("2030-02", RUNNING, None, 2), departments=[])
+    assert rows(burn.burn_by_function(no_function)) == [("Unknown", 3, 1, 3)]
 
-# --- Burn --------------------------------------------------------------------
 
-def burn_tables(spark, **overrides):
-    tables = dict(
-        accounts=ACCOUNTS, departments=DEPARTMENTS,
-        gl_actuals=[ledger("2024-01", 301, 10, 100), ledger("2024-01", 301, 99, 40), ledger("2024-01", 101, 10, 7)],
-    )
-    tables.update(overrides)
-    return catalog(spark, **tables)
+def test_operating_lines_are_ledger_rows_repeats_included(spark):
+    tables = burn_of(spark, *[("2030-02", RUNNING, None, 4)] * 3, ("2030-02", TOOLS, 1, 4))
+    assert [r[:4] for r in rows(burn.opex_ledger_lines(tables["gl_actuals"], tables["accounts"]))] == [("2030-02", RUNNING, None, None)] * 3
 
 
-def totals(df):
-    return {r["function"]: r["total_burn"] for r in rows(df)}
+# --- Cash and the window before it ---------------------------------------------
 
+LAST = dt.date(2032, 5, 31)
 
-def test_burn_counts_exact_opex_of_known_departments(spark):
-    assert totals(burn.burn_by_function(burn_tables(spark))) == {"Marketing": 100.0}
 
+def held(amount, day=LAST, account=1):
+    return (day, account, None, None, amount)
 
-def test_burn_with_empty_chart_counts_every_account(spark):
-    assert totals(burn.burn_by_function(burn_tables(spark, accounts=[]))) == {"Marketing": 107.0}
 
+def paid(day, gross=None, taxes=None, benefits=None, contractors=None, capitalized=None):
+    return (None, None, day, 1, gross, taxes, benefits, contractors, capitalized)
 
-def test_burn_with_empty_departments_is_unknown(spark):
-    assert totals(burn.burn_by_function(burn_tables(spark, departments=[]))) == {"Unknown": 140.0}
 
+def hosted(month, amount):
+    return (month, None, None, None, None, None, amount)
 
-def test_burn_average_uses_active_months(spark):
-    gl = [ledger("2024-01", 301, 10, 100), ledger("2024-01", 301, 10, 50), ledger("2024-03", 301, 10, 30)]
-    got = rows(burn.burn_by_function(burn_tables(spark, gl_actuals=gl)))
-    assert got == [{"function": "Marketing", "total_burn": 180.0, "month_count": 2, "avg_monthly_burn": 90.0}]
-    monthly = rows(burn.monthly_burn_by_function(burn_tables(spark, gl_actuals=gl)))
-    assert sorted((r["fiscal_month"], r["amount"]) for r in monthly) == [("2024-01", 150.0), ("2024-03", 30.0)]
 
+def planned(month, amount):
+    return (None, None, None, month, amount, None, None, None)
 
-def test_burn_empty_ledger_gives_no_rows(spark):
-    assert rows(burn.burn_by_function(burn_tables(spark, gl_actuals=[]))) == []
 
+def test_cash_is_what_accounts_report_on_the_last_day(spark):
+    before = LAST - dt.timedelta(days=4)
+    balances = catalog(spark, cash_balances=[held(30), held(12, account=2), held(None, account=3), held(500, before, 4), held(8, before, 4), held(7, None, 5)])["cash_balances"]
+    assert rows(cash.current_cash(balances)) == [(LAST, 42, 3)]
+    assert sorted(rows(cash.stale_bank_accounts(balances))) == [(4, before, 508, 4), (5, None, 0, None)]
 
-def test_opex_lines_keep_repeats_and_drop_variants(spark):
-    gl = [ledger("2024-01", 301, 10, 5), ledger("2024-01", 301, 10, 5), ledger("2024-01", 302, 10, 9),
-          ledger("2024-01", None, 10, 1)]
-    tables = burn_tables(spark, gl_actuals=gl)
-    assert len(rows(burn.opex_ledger_lines(tables["gl_actuals"], tables["accounts"]))) == 2
-    assert len(rows(burn.opex_ledger_lines(tables["gl_actuals"], catalog(spark)["accounts"]))) == 4
+
+def test_the_window_reaches_back_three_months(spark):
+    """From 31 May to 29 February of a leap year; four month labels, and payroll by the day."""
+    tables = catalog(
+        spark, accounts=CHART, cash_balances=[held(0)],
+        cloud_costs=[hosted(f"2032-{m:02}", 10**m) for m in range(1, 7)],
+        payroll_runs=[paid(dt.date(2032, 2, 28), 1), paid(dt.date(2032, 2, 29), 30), paid(LAST, 300), paid(dt.date(2032, 6, 1), 5_000)])
+    assert rows(cash.trailing_window_bounds(tables["cash_balances"])) == [(LAST, dt.date(2032, 2, 29), "2032-02", "2032-05")]
+    assert rows(runway.burn_components(tables)) == [(0, 110, pytest.approx(111_100 / 3), 0, pytest.approx(111_430 / 3))]
+
+
+def test_burn_adds_payroll_parts_and_marketing_beside_the_ledger(spark):
+    tables = dict(cash_balances=[held(0)], payroll_runs=[paid(LAST, 3, None, 6, 12, 1_000), paid(LAST, None, 24)],
+                  gl_actuals=[ledger("2032-05", RUNNING, None, 60), ledger("2032-05", TOOLS, None, 999)],
+                  marketing_spend=[("2032-05", None, RUNNING, None, None, 60)])
+    assert rows(runway.burn_components(catalog(spark, accounts=CHART, **tables))) == [(20, 15, 0, 20, 55)]
+    assert rows(runway.burn_components(catalog(spark, **tables))) == [(0, 15, 0, 20, 35)]
 
 
 # --- Runway ------------------------------------------------------------------
 
-def sample(spark, **overrides):
-    """One bank account, January 1 to 5, 2024; cloud and marketing spend; two CapEx lines."""
-    tables = dict(
-        accounts=ACCOUNTS,
-        cash_balances=[cash_row(dt.date(2024, 1, d), 1, v)
-                       for d, v in zip(range(1, 6), (45000, 46500, 44000, 43100, 42000))],
-        payroll_runs=[payroll(dt.date(2024, 1, 20), 31000), payroll(dt.date(2024, 1, 20), 28000)],
-        cloud_costs=[("2024-01", "Nimbus", "Storage", "prod", 10, None, 4600)],
-        marketing_spend=[("2024-01", 10, 301, "spring-1", "Radio", 7900),
-                         ("2024-02", 10, 301, "spring-2", "Posters", 5300)],
-        capex_plan=[capex("2024-04", 9000), capex("2024-07", 12000)],
-    )
-    tables.update(overrides)
-    return catalog(spark, **tables)
-
-
-def test_runway_with_and_without_delay(spark):
-    """Burn is (4600 + 7900) / 3 a month; payroll and February's campaign lie after the last cash date."""
-    tables = sample(spark)
-    summary = rows(runway.runway_summary(tables))
-    assert summary == [{"current_cash": 42000.0, "monthly_burn": 4166.67, "runway_months": 6.0}]
-    plain = rows(runway.runway_projection(tables))
-    assert [(r["month"], r["capex"], r["cash"]) for r in plain] == [
-        ("2024-02", 0.0, 37833.33), ("2024-03", 0.0, 33666.67), ("2024-04", 9000.0, 20500.0),
-        ("2024-05", 0.0, 16333.33), ("2024-06", 0.0, 12166.67), ("2024-07", 12000.0, -4000.0)]
-    delayed = rows(runway.runway_projection_delayed(tables, 90))
-    assert [(r["month"], r["capex"], r["cash"]) for r in delayed] == [
-        ("2024-02", 0.0, 37833.33), ("2024-03", 0.0, 33666.67), ("2024-04", 0.0, 29500.0),
-        ("2024-05", 0.0, 25333.33), ("2024-06", 9000.0, 12166.67), ("2024-07", 0.0, 8000.0),
-        ("2024-08", 0.0, 3833.33), ("2024-09", 12000.0, -12333.33)]
-    assert plain[0]["burn"] == 4166.67 and plain[2]["total_outflow"] == 13166.67
-
-
-def test_current_cash_only_counts_accounts_on_latest_day(spark):
-    tables = sample(spark, cash_balances=[cash_row(dt.date(2024, 6, 30), 1, 500), cash_row(dt.date(2024, 6, 29), 2, 900)])
-    got = rows(cash.current_cash(tables["cash_balances"]))
-    assert got == [{"as_of": dt.date(2024, 6, 30), "current_cash": 500.0, "accounts_reporting": 1}]
-    stale = rows(cash.stale_bank_accounts(tables["cash_balances"]))
-    assert stale == [{"bank_account_id": 2, "last_date": dt.date(2024, 6, 29), "last_ending_cash": 900.0, "days_behind": 1}]
-
-
-def test_trailing_window_spans_four_month_labels(spark):
-    cloud = [(f"2024-{m:02d}", "P", "S", "prod", 1, None, 300) for m in range(2, 8)]
-    tables = sample(spark, cash_balances=[cash_row(dt.date(2024, 6, 30), 1, 1000)], cloud_costs=cloud,
-                    marketing_spend=[], payroll_runs=[], gl_actuals=[])
-    assert rows(runway.burn_components(tables))[0]["cloud"] == pytest.approx(400.0)
-    bounds = rows(cash.trailing_window_bounds(tables["cash_balances"]))[0]
-    assert (bounds["first_month"], bounds["last_month"]) == ("2024-03", "2024-06")
-
-
-def test_trailing_window_clamps_month_end(spark):
-    tables = sample(spark, cash_balances=[cash_row(dt.date(2024, 5, 31), 1, 1)])
-    assert rows(cash.trailing_window_bounds(tables["cash_balances"]))[0]["window_start"] == dt.date(2024, 2, 29)
-
-
-def test_payroll_window_by_date(spark):
-    pay = [payroll(dt.date(2024, 3, 29), 300), payroll(dt.date(2024, 3, 30), 300), payroll(dt.date(2024, 6, 30), 300)]
-    tables = sample(spark, cash_balances=[cash_row(dt.date(2024, 6, 30), 1, 1000)], payroll_runs=pay,
-                    cloud_costs=[], marketing_spend=[])
-    assert rows(runway.burn_components(tables))[0]["payroll"] == pytest.approx(200.0)
-
-
-def test_ledger_and_marketing_both_count(spark):
-    base = dict(cash_balances=[cash_row(dt.date(2024, 6, 30), 1, 1000)], payroll_runs=[], cloud_costs=[],
-                gl_actuals=[ledger("2024-06", 301, 10, 300)],
-                marketing_spend=[("2024-06", 10, 301, "C", "Search", 300)])
-    assert rows(runway.burn_components(sample(spark, **base)))[0]["monthly_burn"] == pytest.approx(200.0)
-    no_chart = rows(runway.burn_components(sample(spark, accounts=[], **base)))[0]
-    assert no_chart["monthly_burn"] == pytest.approx(100.0) and no_chart["ledger_opex"] == 0.0
-
-
-def test_payroll_sums_columns_separately(spark):
-    pay = [payroll(dt.date(2024, 6, 1), 300, None, 30, 0, 999)]
-    tables = sample(spark, cash_balances=[cash_row(dt.date(2024, 6, 30), 1, 1000)], payroll_runs=pay,
-                    cloud_costs=[], marketing_spend=[])
-    assert rows(runway.burn_components(tables))[0]["payroll"] == pytest.approx(110.0)
-
-
-def test_delay_moves_months_by_days(spark):
-    tables = sample(spark)
-    moved = sorted(r["planned_month"] for r in rows(runway.capex_delayed(tables["capex_plan"], 30)))
-    assert moved == ["2024-05", "2024-07"]
-    same = sorted(r["planned_month"] for r in rows(runway.capex_delayed(tables["capex_plan"], -30)))
-    assert same == ["2024-04", "2024-07"]
-
-
-def _runway(spark, cash_value, burn_total, capex_rows=(), delay=0, as_of=dt.date(2024, 6, 30)):
-    """Runway with a burn of ``burn_total / 3`` a month, from cloud spend in the as-of month."""
-    cloud = [(as_of.strftime("%Y-%m"), "P", "S", "prod", 1, None, burn_total)] if burn_total else []
-    tables = sample(spark, cash_balances=[cash_row(as_of, 1, cash_value)] if cash_value is not None else [],
-                    payroll_runs=[], marketing_spend=[], cloud_costs=cloud, capex_plan=list(capex_rows))
-    return tables, rows(runway.runway_summary(tables, delay))[0]
-
-
-def test_delay_can_shorten_runway(spark):
-    _, plain = _runway(spark, 1000, 300, [capex("2024-06", 900)])
-    assert plain["runway_months"] == 10.0
-    _, delayed = _runway(spark, 1000, 300, [capex("2024-06", 900)], delay=30)
-    assert delayed["runway_months"] == 1.0
-
-
-def test_runway_lengths(spark):
-    assert _runway(spark, 300, 300)[1]["runway_months"] == 3.0
-    assert _runway(spark, -5, 300)[1]["runway_months"] == 1.0
-    assert _runway(spark, 1000000, 3)[1]["runway_months"] == 60.0
-
-
-def test_projection_stops_at_first_exhausted_month(spark):
-    tables, summary = _runway(spark, 100, -150, [capex("2024-07", 200)])
-    got = rows(runway.runway_projection(tables))
-    assert [(r["month"], r["cash"]) for r in got] == [("2024-07", -50.0)]
-    assert summary["runway_months"] == 1.0
+def future(spark, cash_held, burn_a_month, *plan):
+    """Tables with this cash at the end of May 2032, this burn a month and this CapEx plan."""
+    return catalog(spark, cash_balances=[] if cash_held is None else [held(cash_held)], cloud_costs=[hosted("2032-05", 3 * burn_a_month)],
+                   capex_plan=[planned(*row) for row in plan])
+
+
+def test_projection_month_by_month(spark):
+    tables = future(spark, 100, 30, ("2032-05", 99), ("2032-07", 15), ("2032-07", 5), ("2032-07", None), ("2032-09", 1))
+    assert rows(runway.runway_projection(tables)) == [
+        ("2032-06", 70, 30, 0, 30), ("2032-07", 20, 30, 20, 50), ("2032-08", -10, 30, 0, 30)]
+    assert rows(runway.runway_summary(tables)) == [(100, 30, 3)]
+
+
+def test_figures_are_rounded_after_the_sum(spark):
+    tables = catalog(spark, cash_balances=[held(1)], cloud_costs=[hosted("2032-05", 1)])
+    assert [r[1:3] for r in rows(runway.runway_projection(tables))] == [(0.67, 0.33), (0.33, 0.33), (0, 0.33)]
+
+
+@pytest.mark.parametrize(("cash_held", "burn_a_month", "months"), [
+    (90, 30, 3), (91, 30, 4), (-1, 30, 1), (10**6, 1, 60), (5, 0, math.inf), (0, 0, 0), (None, 30, 0)])
+def test_length_of_the_runway(spark, cash_held, burn_a_month, months):
+    tables = future(spark, cash_held, burn_a_month)
+    assert rows(runway.runway_summary(tables))[0][2] == months
+    assert runway.runway_projection(tables).count() == (0 if months in (0, math.inf) else months)
+
+
+def test_a_later_recovery_does_not_count(spark):
+    """Income exceeds spending by 40 a month, but July's purchase comes first."""
+    assert [r[:2] for r in rows(runway.runway_projection(future(spark, 10, -40, ("2032-07", 95))))] == [("2032-06", 50), ("2032-07", -5)]
+
 
+def test_a_delay_moves_plans_by_days_from_the_first(spark):
+    plan = future(spark, 0, 0, ("2032-01", 1), ("2032-02", 2), ("2032-12", 4))["capex_plan"]
+    months = {days: [r["planned_month"] for r in runway.capex_delayed(plan, days).collect()] for days in (-5, 0, 29, 31, 366)}
+    assert months == {-5: ["2032-01", "2032-02", "2032-12"], 0: ["2032-01", "2032-02", "2032-12"], 29: ["2032-01", "2032-03", "2032-12"],
+                      31: ["2032-02", "2032-03", "2033-01"], 366: ["2033-01", "2033-02", "2033-12"]}
 
-def test_no_cash_and_zero_burn(spark):
-    tables, summary = _runway(spark, None, 300)
-    assert summary == {"current_cash": 0.0, "monthly_burn": 0.0, "runway_months": 0.0}
-    assert rows(runway.runway_projection(tables)) == []
-    tables, summary = _runway(spark, 10, 0)
-    assert math.isinf(summary["runway_months"]) and rows(runway.runway_projection(tables)) == []
-    assert _runway(spark, 0, 0)[1]["runway_months"] == 0.0
 
+def test_a_delay_can_bring_past_plans_into_the_projection(spark):
+    tables = future(spark, 100, 10, ("2032-05", 80), ("2032-06", 15))
+    scenarios = rows(runway.runway_delay_scenarios(tables, [40, 0, 40]))
+    assert scenarios == [(0, 100, 10, 9, "2033-02", -5), (40, 100, 10, 2, "2032-07", -15)]
+    assert rows(runway.runway_summary(tables, 40))[0][2] == scenarios[1][3]
 
-def test_scenarios_and_history_agree_with_summary(spark):
-    tables = sample(spark)
-    scenarios = {r["delay_days"]: r for r in rows(runway.runway_delay_scenarios(tables, [90, 0, 0]))}
-    assert sorted(scenarios) == [0, 90]
-    assert scenarios[0]["runway_months"] == 6.0 and scenarios[90]["final_month"] == "2024-09"
-    assert scenarios[90]["final_cash"] == -12333.33
-    history = rows(runway.runway_history(tables))
-    assert history == [{"as_of": dt.date(2024, 1, 5), "current_cash": 42000.0, "monthly_burn": 4166.67,
-                        "runway_months": 6.0}]
+
+def test_a_plan_without_month_fails_only_when_it_must_move(spark):
+    tables = future(spark, 10, 10, (None, 5))
+    assert rows(runway.runway_summary(tables)) == [(10, 10, 1)]
+    with pytest.raises(Exception, match="planned_month"):
+        runway.runway_summary(tables, 1).collect()
+
+
+def three_month_ends(spark):
+    days = [dt.date(2032, 3, 30), dt.date(2032, 4, 2), dt.date(2032, 4, 29), LAST]
+    return days, catalog(spark, cash_balances=[held(amount, day) for amount, day in zip((50, 1, 44, 20), days)],
+                         cloud_costs=[hosted("2032-03", 30), hosted("2032-05", 33)], capex_plan=[planned("2032-05", 9)])
+
+
+def test_history_takes_the_last_cash_date_of_each_month(spark):
+    days, tables = three_month_ends(spark)
+    assert rows(runway.runway_history(tables)) == [(days[0], 50, 10, 5), (days[2], 44, 10, 4), (days[3], 20, 21, 1)]
+
+
+def test_backtest_sets_projections_beside_the_cash_held_later(spark):
+    days, tables = three_month_ends(spark)
+    assert sorted(rows(runway.runway_backtest(tables))) == [
+        (days[0], "2032-04", 1, 40, 44, -4), (days[0], "2032-05", 2, 21, 20, 1), (days[2], "2032-05", 1, 25, 20, 5)]
+
+
+def test_backtest_repeats_the_projection_of_its_day(spark, sf0001):
+    from ledgerspark.sources.catalog import load_tables
+
+    tables = load_tables(spark, sf0001)
+    day = dt.date(2023, 6, 30)
+    then = load_tables(spark, sf0001, overrides={"cash_balances": tables["cash_balances"].where(f"date <= '{day}'")})
+    projected = {r["month"]: r["cash"] for r in runway.runway_projection(then).collect()}
+    tested = {r["month"]: r["projected_cash"] for r in runway.runway_backtest(tables).where(f"as_of = '{day}'").collect()}
+    assert tested and tested == {month: projected[month] for month in tested}
 
 
 def test_history_compares_months_with_a_broadcast_side(spark):
@@ -218,21 +185,7 @@ def test_history_compares_months_with_a_broadcast_side(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = runway.runway_history(sample(spark))._jdf.queryExecution().executedPlan().toString()
+        plan = runway.runway_history(three_month_ends(spark)[1])._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "CartesianProduct" not in plan
-
-
-def test_projection_conserves_total_capex_under_delay(spark):
-    tables, _ = _runway(spark, 10**9, 3, [capex("2024-08", 100), capex("2024-12", 250), capex("2025-01", 5)])
-    plain = sum(r["capex"] for r in rows(runway.runway_projection(tables)))
-    delayed = sum(r["capex"] for r in rows(runway.runway_projection_delayed(tables, 45)))
-    assert plain == delayed == 355.0
-
-
-def test_null_capex_month_fails_only_when_delayed(spark):
-    tables = sample(spark, capex_plan=[capex(None, 5), capex("2024-04", 9000)])
-    assert rows(runway.runway_summary(tables))[0]["runway_months"] == 8.0
-    with pytest.raises(Exception, match="planned_month"):
-        runway.runway_summary(tables, 90).collect()

@@ -127,6 +127,5 @@ def test_hot_department_is_combined_before_the_shuffle(spark):
     assert "partial_sum" in text
     for df in (report, burn.burn_by_function(tables)):
         lines = plan(df).splitlines()
-        exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(dept_id" in line]
-        assert all("partial_" in lines[i + 1] for i in exchanges)
-        assert "SortMergeJoin" not in plan(df) or df is report
+        shuffled = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line]
+        assert shuffled and all("Aggregate(" in line for line in shuffled)

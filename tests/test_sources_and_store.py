@@ -13,7 +13,7 @@ import pytest
 from ledgerspark.operators import audits, profiling
 from ledgerspark.plans import jobs
 from ledgerspark.schemas import SCHEMAS
-from ledgerspark.sources import store
+from ledgerspark.sources import jdbc, store
 from ledgerspark.sources.catalog import TableCatalog, conform, load_tables, source_scan
 from tests.tables import catalog, ledger, table
 
@@ -106,12 +106,29 @@ def test_profiles_on_small_tables(spark):
     assert fk[("gl_actuals", "account_id")]["orphan_ids"] == 1
 
 
-def test_preview_is_repeatable_and_never_repeats_a_row(spark):
+def test_preview_reads_the_first_file_only(spark, tmp_path):
     gl = table(spark, "gl_actuals", [ledger("2024-01", i, 10, i) for i in range(50)])
-    first = rows(profiling.table_preview(gl.repartition(7), 5))
-    second = rows(profiling.table_preview(gl.repartition(3), 5))
-    assert first == second and len(first) == 5
-    assert len(rows(profiling.table_preview(gl.limit(2), 5))) == 2
+    gl.repartition(5).write.parquet(str(tmp_path / "gl_actuals"))
+    stored = load_tables(spark, str(tmp_path))["gl_actuals"]
+    first = rows(profiling.table_preview(stored, 5))
+    assert first == rows(profiling.table_preview(stored, 5)) and len({r["account_id"] for r in first}) == 5
+    assert len(profiling.table_preview(stored, 5).select("_metadata.file_path").distinct().collect()) == 1
+    # More rows than a file holds are taken from the next ones; no row comes twice.
+    assert sorted(r["account_id"] for r in rows(profiling.table_preview(stored, 99))) == list(range(50))
+    assert len(rows(profiling.table_preview(gl, 5))) == 5 and rows(profiling.table_preview(gl, 0)) == []
+
+
+def test_database_tables_are_read_in_ranges(spark, monkeypatch):
+    """Only the options that reach the reader are checked; no database is opened."""
+    calls = {}
+    monkeypatch.setattr(jdbc, "discover_tables", lambda *_: spark.createDataFrame([("gl_actuals",), ("accounts",)], "table_name string"))
+    monkeypatch.setattr(jdbc, "read_table", lambda spark, url, name, properties, *split: calls.update({name: split}) or spark.range(0))
+    split = jdbc.Split("account_id", 1, 1_000, 16)
+    tables = jdbc.jdbc_catalog(spark, "jdbc:none", "finance", {}, splits={"gl_actuals": split})
+    assert calls == {"finance.gl_actuals": ("account_id", 1, 1_000, 16), "finance.accounts": ()}
+    assert tables["gl_actuals"].columns[0] == "fiscal_month" and not tables.present("budget_lines")
+    with pytest.raises(ValueError, match="not read"):
+        jdbc.jdbc_catalog(spark, "jdbc:none", "finance", {}, splits={"ledgers": split})
 
 
 def test_duplicate_rows_count_nulls_as_equal(spark):

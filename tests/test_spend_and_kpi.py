@@ -4,129 +4,141 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from ledgerspark.operators import kpi, spend
 from ledgerspark.plans import documents
 from tests.tables import catalog
 
 
-def rows(df):
-    return [r.asDict() for r in df.collect()]
+# --- Spend -------------------------------------------------------------------
+
+def bill(provider, env, amount, month="2030-07"):
+    return (month, provider, "disks", env, None, None, amount)
+
 
+def advert(channel, campaign, amount, month="2030-07"):
+    return (month, None, None, campaign, channel, amount)
 
-def cloud(provider, env, amount, month="2024-01", service="vm"):
-    return (month, provider, service, env, 10, None, amount)
 
+def amounts(df, *keys):
+    return sorted(tuple(r[k] for k in keys) for r in df.collect())
 
-def test_totals_include_rows_the_detail_drops(spark):
-    tables = catalog(spark, cloud_costs=[cloud("Nimbus", "prod", 100), cloud("Nimbus", None, 25),
-                                         cloud("nimbus", "prod", 1), cloud("Nimbus", "prod", None)])
-    detail = sorted((r["provider"], r["amount"]) for r in rows(spend.cloud_detail(tables["cloud_costs"], "2024-01")))
-    assert detail == [("Nimbus", 100.0), ("nimbus", 1.0)]
-    by_provider = {r["provider"]: r["total"] for r in rows(spend.cloud_by_provider(tables["cloud_costs"], "2024-01"))}
-    assert by_provider == {"Nimbus": 125.0, "nimbus": 1.0}
-    totals = rows(spend.spend_totals(tables["cloud_costs"], tables["marketing_spend"], "2024-01"))
-    assert totals == [{"total_cloud": 126.0, "total_marketing": 0.0}]
 
+def test_details_need_their_keys_and_totals_do_not(spark):
+    tables = catalog(spark, cloud_costs=[bill("Fog", "live", 2), bill("Fog", "live", 2), bill("fog", "live", 8), bill("Fog", None, 16),
+                                         bill(None, "live", 32), bill("Fog", "live", None), bill("Fog", "live", 64, "2030-08")],
+                     marketing_spend=[advert("Mail", "m1", 3), advert(None, "m1", 30), advert("Mail", None, 300)])
+    cloud, marketing = tables["cloud_costs"], tables["marketing_spend"]
+    assert amounts(spend.cloud_detail(cloud, "2030-07"), "provider", "amount") == [("Fog", 4), ("fog", 8)]
+    assert amounts(spend.cloud_by_provider(cloud, "2030-07"), "provider", "total") == [("Fog", 20), ("fog", 8)]
+    assert amounts(spend.marketing_detail(marketing, "2030-07"), "channel", "campaign_id", "amount") == [("Mail", "m1", 3)]
+    assert amounts(spend.marketing_by_channel(marketing, "2030-07"), "channel", "total") == [("Mail", 303)]
+    assert amounts(spend.spend_totals(cloud, marketing, "2030-07"), "total_cloud", "total_marketing") == [(60, 333)]
 
-def test_breakdown_has_one_total_per_section(spark):
-    tables = catalog(spark, cloud_costs=[cloud("Nimbus", "prod", 640)],
-                     marketing_spend=[("2024-01", 10, 301, "spring-1", "Radio", 310),
-                                      ("2024-02", 10, 301, "spring-2", "Posters", 450)])
-    got = rows(spend.cloud_marketing_breakdown(tables, "2024-01"))
-    levels = sorted((r["section"], r["level"], r["amount"]) for r in got)
-    assert levels == [("cloud", "detail", 640.0), ("cloud", "total", 640.0),
-                      ("marketing", "detail", 310.0), ("marketing", "total", 310.0)]
-    empty = rows(spend.cloud_marketing_breakdown(tables, "2030-01"))
-    assert sorted((r["section"], r["level"], r["amount"]) for r in empty) == [
-        ("cloud", "total", 0.0), ("marketing", "total", 0.0)]
-    months = rows(spend.breakdown_all_months(tables))
-    assert sorted((r["fiscal_month"], r["section"], r["level"], r["amount"]) for r in months if r["level"] == "total") == [
-        ("2024-01", "cloud", "total", 640.0), ("2024-01", "marketing", "total", 310.0),
-        ("2024-02", "cloud", "total", 0.0), ("2024-02", "marketing", "total", 450.0)]
+
+def test_breakdown_has_a_total_for_both_sections_of_every_month(spark):
+    tables = catalog(spark, cloud_costs=[bill("Fog", "live", 5)], marketing_spend=[advert("Mail", "m1", 7, "2030-09")])
+    keys = ("section", "level", "amount")
+    assert amounts(spend.cloud_marketing_breakdown(tables, "2030-07"), *keys) == [("cloud", "detail", 5), ("cloud", "total", 5), ("marketing", "total", 0)]
+    assert amounts(spend.cloud_marketing_breakdown(tables, "2030-08"), *keys) == [("cloud", "total", 0), ("marketing", "total", 0)]
+    assert amounts(spend.breakdown_all_months(tables).where("level = 'total'"), "fiscal_month", "section", "amount") == [
+        ("2030-07", "cloud", 5), ("2030-07", "marketing", 0), ("2030-09", "cloud", 0), ("2030-09", "marketing", 7)]
 
 
 def test_breakdown_document(spark):
-    tables = catalog(spark, cloud_costs=[cloud("Nimbus", "prod", 640)],
-                     marketing_spend=[("2024-01", 10, 301, "spring-1", "Radio", 310)])
-    doc = json.loads(documents.breakdown_json(tables, "2024-01").first()["document"])
-    assert doc == {"cloud_costs": [{"provider": "Nimbus", "service": "vm", "env": "prod", "amount": 640.0}],
-                   "marketing_spend": [{"channel": "Radio", "campaign_id": "spring-1", "amount": 310.0}],
-                   "total_cloud": 640.0, "total_marketing": 310.0}
-    empty = json.loads(documents.breakdown_json(tables, "2030-01").first()["document"])
-    assert empty == {"cloud_costs": [], "marketing_spend": [], "total_cloud": 0.0, "total_marketing": 0.0}
+    tables = catalog(spark, cloud_costs=[bill("Fog", "live", 5)])
+    assert json.loads(documents.breakdown_json(tables, "2030-07").first()["document"]) == {
+        "cloud_costs": [{"provider": "Fog", "service": "disks", "env": "live", "amount": 5}], "marketing_spend": [], "total_cloud": 5, "total_marketing": 0}
+
+
+# --- KPI ---------------------------------------------------------------------
+
+def shown(spark, value, target, thresholds="x"):
+    tables = catalog(spark, kpi_values=[("2030-07", 4, value, None)], kpi_targets=[(4, "2030-07", target, thresholds)])
+    return [r["status"] for r in kpi.kpi_scorecard(tables, "2030-07").collect()]
+
+
+@pytest.mark.parametrize(("value", "target", "status"), [
+    (20, 20, "on_target"), (20.99, 20, "on_target"), (21, 20, "above_target"), (19, 20, "below_target"), (19.01, 20, "on_target"),
+    (-30, -20, "above_target"), (-10, -20, "below_target"), (None, 20, "unknown"), (3, 0, None), (3, None, None)])
+def test_status_is_a_band_of_five_percent(spark, value, target, status):
+    assert shown(spark, value, target) == [status]
+
+
+def test_status_needs_thresholds(spark):
+    assert shown(spark, 30, 20, "") == shown(spark, 30, 20, None) == [None]
 
 
-def reading(kpi_id, value, month="2024-01"):
-    return (month, kpi_id, value, None)
+def test_every_reading_meets_every_target_of_its_month(spark):
+    tables = catalog(spark, kpi_values=[("2030-07", 4, 1, "a"), ("2030-07", 4, 2, "b"), ("2030-08", 4, 3, "c"), ("2030-07", None, 4, "d")],
+                     kpi_targets=[(4, "2030-07", 10, None), (4, "2030-07", 20, None), (None, "2030-07", 30, None)])
+    assert amounts(kpi.kpi_scorecard(tables, "2030-07").fillna(0), "value", "target_value") == [(1, 10), (1, 20), (2, 10), (2, 20), (4, 0)]
+    assert kpi.kpi_scorecard_all_months(tables).count() == 6
 
 
-def target(kpi_id, value, thresholds="{}", month="2024-01"):
-    return (kpi_id, month, value, thresholds)
+METRICS = dict(
+    kpi_values=[("2030-07", kpi_id, value, None) for kpi_id, value in ((8, 2), (8, 11), (9, 6), (None, 1), (None, 3), (7, None))],
+    kpi_targets=[(8, "2030-07", 5, "x"), (None, "2030-07", 5, "x")],
+    kpi_definitions=[(8, "Returns", None, None, None, None), (9, "Returns", None, None, None, None), (7, None, None, None, None, None)])
 
 
-def statuses(tables, month="2024-01"):
-    return sorted((r["kpi_id"], r["value"], r["status"]) for r in rows(kpi.kpi_scorecard(tables, month)))
+def test_headline_metrics_keep_the_greatest_row_of_a_label(spark):
+    found = amounts(kpi.kpi_key_metrics(catalog(spark, **METRICS), "2030-07"), "label", "kpi_id", "value", "target", "status", "computed_status")
+    assert found == [("KPI_", None, 3, None, "on_target", None), ("KPI_7", 7, None, None, "on_target", None), ("Returns", 9, 6, None, "on_target", None)]
 
 
-def test_status_band(spark):
-    tables = catalog(spark, kpi_values=[reading(1, 104), reading(2, 105), reading(3, 95), reading(4, None),
-                                        reading(5, -120)],
-                     kpi_targets=[target(1, 100), target(2, 100), target(3, 100), target(4, 100), target(5, -100)])
-    assert statuses(tables) == [(1, 104.0, "on_target"), (2, 105.0, "above_target"), (3, 95.0, "below_target"),
-                                (4, None, "unknown"), (5, -120.0, "above_target")]
+def test_the_slide_labels_kpis_by_id_and_names_the_month(spark):
+    tables = catalog(spark, commentary_library=[(1, None, None, "Text for {{ month }}.", None)], **METRICS)
+    slide = json.loads(documents.kpi_slide_json(tables, "2030-07").first()["document"])
+    assert slide["month"] == "2030-07" and len(slide["kpis"]) == 6
+    assert {"fiscal_month": "2030-07", "kpi_id": 8, "value": 2, "notes": None, "target_value": 5, "traffic_light_thresholds": "x",
+            "status": "below_target"} in slide["kpis"]
+    assert slide["key_metrics"] == {
+        "KPI_": {"value": 3, "target": None, "status": "on_target"}, "KPI_7": {"value": None, "target": None, "status": "on_target"},
+        "KPI_8": {"value": 11, "target": 5, "status": "on_target"}, "KPI_9": {"value": 6, "target": None, "status": "on_target"}}
+    assert slide["narrative"] == kpi.DEFAULT_NARRATIVE % "2030-07"
 
 
-def test_no_status_without_thresholds_or_target(spark):
-    tables = catalog(spark, kpi_values=[reading(1, 50), reading(2, 50), reading(3, 50), reading(4, 50)],
-                     kpi_targets=[target(1, 0), target(2, 45, ""), target(3, 45, None)])
-    assert [s for _, _, s in statuses(tables)] == [None, None, None, None]
+def narrative(spark, *texts, month="2030-07"):
+    tables = catalog(spark, commentary_library=[(len(texts) - i, None, None, text, None) for i, text in enumerate(texts)])
+    return kpi.kpi_narrative(tables, month).first()["narrative"]
 
 
-def test_repeated_targets_multiply_rows(spark):
-    tables = catalog(spark, kpi_values=[reading(1, 50)], kpi_targets=[target(1, 45), target(1, 60)])
-    assert len(rows(kpi.kpi_scorecard(tables, "2024-01"))) == 2
-    assert len(rows(kpi.kpi_scorecard_all_months(tables))) == 2
+def test_narrative_fills_in_the_month_and_keeps_the_order_of_blocks(spark):
+    assert narrative(spark, " Until {{month}}.\n", "", None, "  ", "Owner: {{ owner }}", "In {{ month }} {{ month }}.") == "In 2030-07 2030-07. Until 2030-07."
+    assert narrative(spark, "", None) == kpi.NO_COMMENTARY
+    assert narrative(spark) == kpi.DEFAULT_NARRATIVE % "2030-07"
 
 
-def test_key_metrics_take_greatest_row_and_print_on_target(spark):
-    tables = catalog(spark, kpi_values=[reading(1, 720), reading(1, 610), reading(7, 3)],
-                     kpi_targets=[target(1, 600)])
-    got = {r["label"]: r for r in rows(kpi.kpi_key_metrics(tables, "2024-01"))}
-    assert got["KPI_1"]["value"] == 720.0 and got["KPI_1"]["status"] == "on_target"
-    assert got["KPI_1"]["computed_status"] == "above_target"
-    assert got["KPI_7"]["target"] is None
+def test_every_month_has_a_narrative_of_its_own(spark):
+    tables = catalog(spark, kpi_values=[("2030-07", 1, 1, None), ("2030-08", 1, 1, None)], commentary_library=[(1, None, None, "See {{ month }}", None)])
+    assert amounts(kpi.kpi_narrative_by_month(tables), "fiscal_month", "narrative") == [("2030-07", "See 2030-07"), ("2030-08", "See 2030-08")]
 
 
-def test_key_metrics_use_definition_names(spark):
-    tables = catalog(spark, kpi_values=[reading(1, 10), reading(2, 20)],
-                     kpi_definitions=[(1, "Refund share", None, None, "ops", "%"), (2, "Refund share", None, None, "ops", "%")])
-    got = rows(kpi.kpi_key_metrics(tables, "2024-01"))
-    assert [(r["label"], r["kpi_id"]) for r in got] == [("Refund share", 2)]
+def review(spark, readings, month="2030-07", **tables):
+    """One KPI with a target of 10 in every month; ``readings`` maps months to its values."""
+    months = [f"20{y}-{m:02}" for y in (29, 30) for m in range(1, 13)]
+    tables = dict(kpi_definitions=[(1, "Queue", None, None, "lead", "#")], kpi_targets=[(1, m, 10, "x") for m in months],
+                  kpi_values=[(m, 1, value, None) for m, values in readings.items() for value in values]) | tables
+    return [tuple(r)[4:] for r in kpi.kpi_owner_review(catalog(spark, **tables), month).collect()]
 
 
-def test_key_metrics_keep_readings_without_an_id(spark):
-    tables = catalog(spark, kpi_values=[reading(None, 5), reading(None, 8), reading(1, 10)],
-                     kpi_targets=[target(None, 4)], kpi_definitions=[(1, "Refund share", None, None, "ops", "%")])
-    got = {r["label"]: (r["kpi_id"], r["value"], r["target"]) for r in rows(kpi.kpi_key_metrics(tables, "2024-01"))}
-    assert got == {"KPI_": (None, 8.0, None), "Refund share": (1, 10.0, None)}
+def test_months_off_target_are_unbroken_over_the_turn_of_the_year(spark):
+    run = {"2029-11": [30], "2029-12": [3], "2030-01": [12], "2030-02": [13]}
+    assert review(spark, run, "2030-02") == [(13, 10, "above_target", 1, 4)]
+    assert review(spark, run | {"2029-12": [10]}, "2030-02") == [(13, 10, "above_target", 1, 2)]
+    assert review(spark, {m: v for m, v in run.items() if m != "2030-01"}, "2030-02") == [(13, 10, "above_target", None, 1)]
+    assert review(spark, run, "2030-03") == [(None, None, None, None, 0)]
+    assert review(spark, run | {"2030-02": [10]}, "2030-02") == [(10, 10, "on_target", -2, 0)]
 
 
-def test_narrative_fallbacks(spark):
-    with_blocks = catalog(spark, commentary_library=[(2, "t", "n", "b", None), (1, "t", "n", "a", None),
-                                                     (3, "t", "n", "", None), (4, "t", "n", None, None)])
-    assert rows(kpi.kpi_narrative(with_blocks, "2024-01"))[0]["narrative"] == "a b"
-    only_empty = catalog(spark, commentary_library=[(3, "t", "n", "", None)])
-    assert rows(kpi.kpi_narrative(only_empty, "2024-01"))[0]["narrative"] == kpi.NO_COMMENTARY
-    none = catalog(spark)
-    assert rows(kpi.kpi_narrative(none, "2024-01"))[0]["narrative"] == kpi.DEFAULT_NARRATIVE % "2024-01"
+def test_of_restated_readings_the_greatest_counts(spark):
+    assert review(spark, {"2030-06": [4, 10], "2030-07": [None, 20, 20, 9]}) == [(20, 10, "above_target", 10, 1)]
 
 
-def test_slide_document(spark):
-    tables = catalog(spark, kpi_values=[reading(1, 720)], kpi_targets=[target(1, 600, '{"green": 0.05}')])
-    doc = json.loads(documents.kpi_slide_json(tables, "2024-01").first()["document"])
-    assert doc["month"] == "2024-01"
-    assert doc["kpis"] == [{"fiscal_month": "2024-01", "kpi_id": 1, "value": 720.0, "notes": None,
-                            "target_value": 600.0, "traffic_light_thresholds": '{"green": 0.05}',
-                            "status": "above_target"}]
-    assert doc["key_metrics"] == {"KPI_1": {"value": 720.0, "target": 600.0, "status": "on_target"}}
-    assert doc["narrative"].startswith("Financial summary for 2024-01.")
+def test_owner_review_lists_every_definition_once(spark):
+    two = [(1, "Queue", None, None, "lead", "#"), (2, None, None, None, None, None)]
+    assert review(spark, {"2030-07": [10]}, kpi_definitions=two) == [(10, 10, "on_target", None, 0), (None, None, None, None, 0)]
+    with pytest.raises(ValueError, match="yyyy-MM"):
+        review(spark, {}, "2030-7")

@@ -1,4 +1,4 @@
-"""Variance report rules on small tables built here."""
+"""Rules of the variance report, each on the fewest rows that show it."""
 
 from __future__ import annotations
 
@@ -7,125 +7,90 @@ import pytest
 from ledgerspark.operators import calendar, variance
 from tests.tables import budget, catalog, days, ledger
 
-ACCOUNTS = [(101, "Licences", "Revenue", "Sales"), (201, "Hosting", "COGS", "Delivery"),
-            (301, "Rent", "Opex", "Premises"), (302, "Travel", "Opex", "Staff")]
-DEPARTMENTS = [(1, 10, "Outreach", "N-1", "lead", "Marketing"), (1, 20, "Platform", "N-2", "lead", "IT"),
-               (1, 30, "Treasury", "N-3", "lead", "Finance")]
-JANUARY = days("2024-01-01", "2024-01-05", "2024-01", "Q1")
+AUTUMN = days("2031-09-01", "2031-09-02", "2031-09", "Q3")
 
 
-def sample(spark, **overrides):
-    tables = dict(
-        accounts=ACCOUNTS,
-        departments=DEPARTMENTS,
-        fiscal_days=JANUARY,
-        gl_actuals=[ledger("2024-01", 101, 10, 6600), ledger("2024-01", 201, 10, 900),
-                    ledger("2024-01", 101, 20, 2100), ledger("2024-01", 201, 20, 700),
-                    ledger("2024-01", 101, 30, 450)],
-        budget_lines=[budget("2024-01", 101, 10, 6000), budget("2024-01", 201, 10, 1200),
-                      budget("2024-01", 101, 20, 2000), budget("2024-01", 201, 20, 1000),
-                      budget("2024-01", 101, 30, 600)],
-    )
-    tables.update(overrides)
-    return catalog(spark, **tables)
-
-
-def rows(df):
-    return [r.asDict() for r in df.collect()]
-
-
-def test_actuals_beside_budget(spark):
-    got = rows(variance.variance_report(sample(spark), "Q1", "BUDGET_2024"))
-    expected = [(10, 101, 6600, 6000, 600, 10.0), (10, 201, 900, 1200, -300, -25.0),
-                (20, 101, 2100, 2000, 100, 5.0), (20, 201, 700, 1000, -300, -30.0),
-                (30, 101, 450, 600, -150, -25.0)]
-    assert [(r["dept_id"], r["account_id"]) for r in got] == [(e[0], e[1]) for e in expected]
-    for r, (_, _, actual, plan, var, pct) in zip(got, expected):
-        assert r["actual"] == actual and r["budget"] == plan and r["variance"] == var
-        assert r["variance_pct"] == pytest.approx(pct, abs=1e-6)
-    assert got[0]["dept_name"] == "Outreach" and got[0]["account_type"] == "Revenue"
-
-
-def test_null_keys_dropped_and_null_amounts_add_zero(spark):
-    tables = sample(spark, gl_actuals=[ledger("2024-01", 101, None, 50), ledger("2024-01", 201, 10, None)],
-                    budget_lines=[budget("2024-01", 201, 10, 5)])
-    got = rows(variance.variance_report(tables, "Q1", "BUDGET_2024"))
-    assert [(r["dept_id"], r["account_id"], r["actual"], r["budget"]) for r in got] == [(10, 201, 0.0, 5.0)]
-
-
-def test_quarter_label_spans_years(spark):
-    cal = JANUARY + days("2023-01-01", "2023-01-02", "2023-01", "Q1") + days("2024-02-01", "2024-02-02", "2024-02", "Q1")
-    tables = sample(spark, fiscal_days=cal,
-                    gl_actuals=[ledger("2023-01", 101, 10, 100), ledger("2024-02", 101, 10, 50)],
-                    budget_lines=[budget("2024-01", 101, 10, 1)])
-    got = rows(variance.variance_report(tables, "Q1", "BUDGET_2024"))
-    assert got[0]["actual"] == 150.0
-
-
-def test_month_takes_quarter_of_first_day_and_uncovered_months_drop(spark):
-    # A month whose later days fall into Q2 still belongs to Q1.
-    cal = days("2024-05-01", "2024-05-04", "2024-05", "Q1") + days("2024-05-05", "2024-05-31", "2024-05", "Q2")
-    tables = sample(spark, fiscal_days=cal,
-                    gl_actuals=[ledger("2024-05", 101, 10, 100), ledger("2019-01", 101, 10, 7)],
-                    budget_lines=[budget("2024-05", 101, 10, 1)])
-    got = rows(variance.variance_report(tables, "Q1", "BUDGET_2024"))
-    assert got[0]["actual"] == 100.0
-    assert rows(variance.variance_report(tables, "Q2", "BUDGET_2024")) == []
-    assert rows(variance.variance_for_month(tables, "2024-05", "BUDGET_2024"))[0]["actual"] == 100.0
-
-
-def test_empty_budget_table_gives_nothing_but_unknown_version_gives_actuals(spark):
-    assert rows(variance.variance_report(sample(spark, budget_lines=[]), "Q1", "BUDGET_2024")) == []
-    got = rows(variance.variance_report(sample(spark), "Q1", "NO_SUCH_VERSION"))
-    assert len(got) == 5 and all(r["budget"] == 0.0 for r in got)
-
-
-def test_empty_ledger_or_calendar_gives_nothing(spark):
-    assert rows(variance.variance_report(sample(spark, gl_actuals=[]), "Q1", "BUDGET_2024")) == []
-    assert rows(variance.variance_report(sample(spark, fiscal_days=[]), "Q1", "BUDGET_2024")) == []
-
-
-def test_zero_budget_divides_by_one(spark):
-    tables = sample(spark, gl_actuals=[ledger("2024-01", 101, 10, 250), ledger("2024-01", 301, 30, -50)],
-                    budget_lines=[budget("2024-01", 201, 20, 80), budget("2024-01", 301, 30, -100)])
-    got = {(r["dept_id"], r["account_id"]): r["variance_pct"] for r in rows(variance.variance_report(tables, "Q1", "BUDGET_2024"))}
-    assert got == {(10, 101): 25000.0, (20, 201): -100.0, (30, 301): -50.0}
-
-
-def test_unknown_department_kept_with_empty_labels(spark):
-    tables = sample(spark, gl_actuals=[ledger("2024-01", 101, 99, 10)], budget_lines=[budget("2024-01", 999, 10, 1)])
-    got = {(r["dept_id"], r["account_id"]): r for r in rows(variance.variance_report(tables, "Q1", "BUDGET_2024"))}
-    assert got[(99, 101)]["dept_name"] == "" and got[(99, 101)]["function"] == "" and got[(99, 101)]["cost_center"] == ""
-    assert got[(10, 999)]["account_name"] == "" and got[(10, 999)]["rollup_group"] == ""
-
-
-def test_unknown_month_gives_no_rows(spark):
-    assert rows(variance.variance_for_month(sample(spark), "2030-01", "BUDGET_2024")) == []
-
-
-def test_missing_parameters_rejected_before_reading(spark):
-    with pytest.raises(ValueError):
-        variance.variance_report({}, "", "BUDGET_2024")
-    with pytest.raises(ValueError):
-        variance.variance_for_month({}, "2024-01", None)
-
-
-def test_all_quarters_repeats_actuals_for_every_version(spark):
-    tables = sample(spark, budget_lines=[budget("2024-01", 101, 10, 6000), budget("2024-01", 101, 10, 1, "budget_2024")])
-    cube = rows(variance.variance_all_quarters(tables))
-    versions = {r["version"] for r in cube}
-    assert versions == {"BUDGET_2024", "budget_2024"}
-    for version in versions:
-        single = rows(variance.variance_report(tables, "Q1", version))
-        assert [dict(r, fiscal_quarter="Q1", version=version) for r in single] == [
-            r for r in cube if r["version"] == version
-        ]
-
-
-def test_calendar_and_available_labels(spark):
-    cal = days("2024-05-01", "2024-05-04", "2024-05", "Q1") + days("2024-05-05", "2024-05-06", "2024-05", "Q2")
-    tables = sample(spark, fiscal_days=cal)
-    assert rows(calendar.fiscal_calendar(tables["fiscal_days"])) == [{"fiscal_month": "2024-05", "fiscal_quarter": "Q1"}]
-    assert rows(calendar.quarter_of_month(tables["fiscal_days"], "2024-05")) == [{"month": "2024-05", "fiscal_quarter": "Q1"}]
-    assert rows(calendar.quarter_of_month(tables["fiscal_days"], " 2024-05")) == []
-    assert [r["fiscal_quarter"] for r in rows(calendar.available_quarters(tables["fiscal_days"]))] == ["Q1", "Q2"]
+def report(spark, actuals, plan, quarter="Q3", version="PLAN", calendar_days=AUTUMN, **tables):
+    """``{(dept, account): row}`` of the report over ``(month, account, dept, amount)`` rows."""
+    found = variance.variance_report(catalog(
+        spark, fiscal_days=calendar_days, gl_actuals=[ledger(*row) for row in actuals],
+        budget_lines=[budget(*row, **({} if len(row) > 4 else {"version": "PLAN"})) for row in plan], **tables), quarter, version)
+    return {(r["dept_id"], r["account_id"]): r.asDict() for r in found.collect()}
+
+
+@pytest.mark.parametrize(("actual", "planned", "difference", "percent"), [
+    (3, 8, -5, -62.5),
+    (8, 8, 0, 0),
+    (8, None, 8, 800),
+    (None, 8, -8, -100),
+    (-1, -4, 3, -75),
+    (-0.25, 0, -0.25, -25),
+])
+def test_difference_and_percentage(spark, actual, planned, difference, percent):
+    row = report(spark, [("2031-09", 6, 5, actual)], [("2031-09", 6, 5, planned)])[5, 6]
+    assert (row["actual"], row["budget"], row["variance"], row["variance_pct"]) == (actual or 0, planned or 0, difference, percent)
+
+
+def test_pairs_of_either_side_are_kept(spark):
+    found = report(spark, [("2031-09", 1, 1, 2), ("2031-09", 1, 1, 2)], [("2031-09", 2, 1, 7)])
+    assert {pair: (r["actual"], r["budget"]) for pair, r in found.items()} == {(1, 1): (4, 0), (1, 2): (0, 7)}
+
+
+def test_rows_without_department_or_account_do_not_count(spark):
+    lost = [("2031-09", None, 1, 2), ("2031-09", 1, None, 2), (None, 1, 1, 2)]
+    assert set(report(spark, [*lost, ("2031-09", 9, 9, 1)], lost)) == {(9, 9)}
+
+
+def test_labels_are_those_of_the_dimensions_or_empty(spark):
+    found = report(spark, [("2031-09", 1, 1, 2), ("2031-09", 2, 2, 2)], [("2031-09", 1, 1, 2)],
+                   departments=[(0, 1, "Ferries", "F", None, "Transport")], accounts=[(1, "Fuel", None, "Running")])
+    columns = ["dept_name", "function", "cost_center", "account_name", "account_type", "rollup_group"]
+    assert [[found[pair][c] for c in columns] for pair in ((1, 1), (2, 2))] == [["Ferries", "Transport", "F", "Fuel", "", "Running"], [""] * 6]
+
+
+def test_a_quarter_gathers_its_months_of_every_year(spark):
+    several = AUTUMN + days("2029-08-31", "2029-08-31", "2029-08", "Q3") + days("2031-12-01", "2031-12-01", "2031-12", "Q4")
+    rows = [("2031-09", 1, 1, 1), ("2029-08", 1, 1, 10), ("2031-12", 1, 1, 100), ("2031-9", 1, 1, 1_000), ("2040-01", 1, 1, 10_000)]
+    assert report(spark, rows, rows, calendar_days=several)[1, 1]["actual"] == 11
+
+
+def test_a_month_belongs_to_the_quarter_of_its_first_day(spark):
+    split = days("2031-10-03", "2031-10-31", "2031-10", "Q4") + days("2031-10-01", "2031-10-02", "2031-10", "Q3")
+    rows = [("2031-10", 1, 1, 1)]
+    assert report(spark, rows, rows, calendar_days=split) and not report(spark, rows, rows, "Q4", calendar_days=split)
+    tables = catalog(spark, fiscal_days=split, gl_actuals=[ledger(*rows[0])], budget_lines=[budget(*rows[0])])
+    assert variance.variance_for_month(tables, "2031-10", "BUDGET_2024").count() == 1
+    assert variance.variance_for_month(tables, "2031-11", "BUDGET_2024").count() == 0
+    assert [tuple(r) for r in calendar.fiscal_calendar(tables["fiscal_days"]).collect()] == [("2031-10", "Q3")]
+    assert [tuple(r) for r in calendar.quarter_of_month(tables["fiscal_days"], "2031-10").collect()] == [("2031-10", "Q3")]
+    assert calendar.quarter_of_month(tables["fiscal_days"], "2031-10 ").count() == 0
+    assert [r[0] for r in calendar.available_quarters(tables["fiscal_days"]).collect()] == ["Q3", "Q4"]
+
+
+def test_an_empty_table_leaves_nothing_to_report(spark):
+    row = [("2031-09", 1, 1, 1)]
+    assert report(spark, row, row)
+    assert not report(spark, [], row) and not report(spark, row, []) and not report(spark, row, row, calendar_days=[])
+
+
+def test_versions_match_exactly(spark):
+    plan = [("2031-09", 1, 1, 5, "PLAN"), ("2031-09", 1, 1, 50, "plan"), ("2031-09", 1, 1, 500, None)]
+    row = [("2031-09", 1, 1, 1)]
+    assert [report(spark, row, plan, version=v)[1, 1]["budget"] for v in ("PLAN", "plan", "Plan")] == [5, 50, 0]
+
+
+def test_parameters_are_checked_before_tables_are_read():
+    for call in (lambda: variance.variance_report({}, "", "PLAN"), lambda: variance.variance_for_month({}, "2031-09", None)):
+        with pytest.raises(ValueError, match="missing"):
+            call()
+
+
+def test_the_cube_holds_the_report_of_every_quarter_and_version(spark):
+    tables = catalog(
+        spark, fiscal_days=AUTUMN + days("2031-12-01", "2031-12-01", "2031-12", "Q4"),
+        gl_actuals=[ledger("2031-09", 1, 1, 4), ledger("2031-12", 2, 1, 6)],
+        budget_lines=[budget("2031-09", 3, 1, 1, "A"), budget("2031-12", 2, 1, 2, "B"), budget("2031-12", 2, 1, 9, None)])
+    cube = {tuple(r) for r in variance.variance_all_quarters(tables).collect()}
+    assert cube == {(quarter, version, *r) for quarter in ("Q3", "Q4") for version in "AB"
+                    for r in variance.variance_report(tables, quarter, version).collect()}
+    assert len(cube) == 5
