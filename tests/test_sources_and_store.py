@@ -112,7 +112,7 @@ def test_preview_reads_the_first_file_only(spark, tmp_path):
     stored = load_tables(spark, str(tmp_path))["gl_actuals"]
     first = rows(profiling.table_preview(stored, 5))
     assert first == rows(profiling.table_preview(stored, 5)) and len({r["account_id"] for r in first}) == 5
-    assert len(profiling.table_preview(stored, 5).select("_metadata.file_path").distinct().collect()) == 1
+    assert first == rows(spark.read.parquet(min(stored.inputFiles())))[:5]
     # More rows than a file holds are taken from the next ones; no row comes twice.
     assert sorted(r["account_id"] for r in rows(profiling.table_preview(stored, 99))) == list(range(50))
     assert len(rows(profiling.table_preview(gl, 5))) == 5 and rows(profiling.table_preview(gl, 0)) == []
