@@ -35,9 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs
-    found = language.identify(docs, profiles)
-    known = found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    # Whole rows are carried in one column, so the prediction takes no name from them.
+    found = docs.select(F.struct(*docs.columns).alias("row"), language.prediction(F.col("text"), profiles).alias("found"))
+    known = found.filter((F.col("found.lang_pred") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE))
+    return known.select("row.*", F.col("found.lang_pred").alias("_found")).withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ piece is repaired by itself.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -88,14 +88,19 @@ def repair(roles: list[str | None], start: str = START, end: str | None = None)
     return path[::-1]
 
 
-def render(text: str | None, before: str, role: str, action: str) -> str:
-    """A turn's part of the conversation; put together in order, the parts are the whole."""
+def render(text: str | None, before: str, role: str, action: str, last: bool = False) -> str:
+    """A turn's part of the conversation; put together in order, the parts are the whole.
+
+    Markers within a text are broken up by a space, so no text can end its turn
+    or start another.
+    """
+    text = (text or "").replace("<|im_", "<| im_") + ("<|im_end|>" if last else "")
     if action == "merge" or before == role:
-        return f"\n\n{text or ''}"
+        return f"\n\n{text}"
     closing = "" if before == START else "<|im_end|>\n"
     if action == "insert":
         closing += f"<|im_start|>{INSERTED[before, role]}\n<|im_end|>\n"
-    return f"{closing}<|im_start|>{role}\n{text or ''}"
+    return f"{closing}<|im_start|>{role}\n{text}"
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -103,8 +108,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered by
     ``turn`` (null last), then role and text. The ``rendered`` parts of a
-    conversation in the order of ``place``, followed by ``<|im_end|>``, are its
-    training text. Null texts are empty turns, and rows without a ``conv_id``
+    conversation in the order of ``place`` are its training text. Null texts are empty turns, and rows without a ``conv_id``
     form one conversation. Repeated rows are repeated turns and are merged.
     """
     columns = [F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
@@ -123,14 +127,17 @@ def format_conversations(turns: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int64()), "conv_id": pa.array([conv_id], pa.int64()), "costs": [table]})
 
     edges = ordered.select("conv_id", "role").mapInArrow(measure, "piece long, conv_id long, costs array<array<double>>").collect()
-    borders = _settle(sorted(edges, key=itemgetter("piece")))
+    edges = sorted(edges, key=itemgetter("piece"))
+    borders = _settle(edges)
+    # Conversations that go on in a later partition, by the piece that they go on from.
+    open_ends = {(a["piece"], a["conv_id"]) for a, b in pairwise(edges) if a["conv_id"] == b["conv_id"]}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = TaskContext.get().partitionId()
         for conv_id, rows in groupby(_rows(batches, "conv_id", "turn", "role", "text"), itemgetter(0)):
             rows = list(rows)
             path = repair([row[2] for row in rows], *borders.get((piece, conv_id), (START, None)))
-            out = [(conv_id, row[1], (piece << 40) + place, role, action, render(row[3], before, role, action))
+            out = [(conv_id, row[1], (piece << 40) + place, role, action, render(row[3], before, role, action, place == len(rows) - 1 and (piece, conv_id) not in open_ends))
                    for place, (row, (before, role, action)) in enumerate(zip(rows, path))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _TYPES)], _NAMES)
 

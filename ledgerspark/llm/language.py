@@ -15,14 +15,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.tables import read_table
 
 PROFILE_SIZE = 400
-# Profiles are sent to every task, so their number is checked; there are some 7,000 living languages.
-MAX_LANGUAGES = 8_000
 UNDETERMINED = "und"
 
 _EDGE = 1  # stands for everything between words; not a letter itself
@@ -72,10 +70,11 @@ def ranked(text: str | None, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Profiles:
-    """Learned languages, the n-grams of all profiles in order, and each one's rank by language."""
+    """Learned languages and, sorted by n-gram, every entry of their profiles: n-gram, language and rank."""
 
     languages: list[str]
     grams: np.ndarray
+    owners: np.ndarray
     ranks: np.ndarray
     size: int
 
@@ -84,12 +83,14 @@ class Profiles:
         own = ranked(text, self.size)
         if not len(own) or not self.languages:
             return UNDETERMINED, 0.0
-        places = np.arange(len(own))
-        at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
-        known = self.grams[at] == own
-        distance = np.abs(self.ranks[:, at[known]] - places[known]).sum(axis=1) + self.size * (~known).sum()
-        best = int(distance.argmin())
-        return self.languages[best], 1.0 - float(distance[best]) / (self.size * len(own))
+        first, last = np.searchsorted(self.grams, own, "left"), np.searchsorted(self.grams, own, "right")
+        many = last - first
+        entries = np.arange(many.sum()) + np.repeat(first - (np.cumsum(many) - many), many)
+        # An n-gram that a profile lacks counts as ``size`` out of place; each one that it has comes closer.
+        closer = self.size - np.abs(self.ranks[entries] - np.repeat(np.arange(len(own)), many))
+        closeness = np.bincount(self.owners[entries], closer, len(self.languages))
+        best = int(closeness.argmax())
+        return self.languages[best], float(closeness[best]) / (self.size * len(own))
 
 
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
@@ -132,16 +133,22 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
            .withColumn("rank", F.row_number().over(order) - 1).filter(F.col("rank") < size))
-    found = top.select("lang", "gram", "rank").limit(MAX_LANGUAGES * size + 1).toPandas()
-    languages = sorted(found["lang"].unique())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    grams = np.unique(found["gram"].to_numpy().astype(np.int64).view(np.uint64))
-    ranks = np.full((len(languages), len(grams)), 2 * size, np.int32)
-    for lang, own in found.groupby("lang"):
-        at = np.searchsorted(grams, own["gram"].to_numpy().view(np.uint64))
-        ranks[languages.index(lang), at] = own["rank"].to_numpy()
-    return Profiles(languages, grams, ranks, size)
+    found = top.select("lang", "gram", "rank").toPandas()
+    languages, owners = np.unique(found["lang"].to_numpy(str), return_inverse=True)
+    grams = found["gram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(grams, kind="stable")
+    return Profiles(languages.tolist(), grams[order], owners[order], found["rank"].to_numpy(np.int64)[order], size)
+
+
+def prediction(text: Column, profiles: Profiles) -> Column:
+    """``lang_pred`` and ``score`` of a text, in one column that is worked out once per row."""
+
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([profiles.predict(text) for text in texts], columns=["lang_pred", "score"])
+
+    # Spark may repeat a deterministic function wherever its result is used.
+    return predict.asNondeterministic()(text.cast("string"))
 
 
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -151,12 +158,7 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     score 0, and so is every text when no language was learned. Ties go to the
     first language by name.
     """
-
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([profiles.predict(text) for text in texts], columns=["lang_pred", "score"])
-
-    found = docs.drop("lang_pred", "score").withColumn("lang_pred", predict(F.col("text").cast("string")))
+    found = docs.drop("lang_pred", "score").withColumn("lang_pred", prediction(F.col("text"), profiles))
     return found.withColumns({"lang_pred": F.col("lang_pred.lang_pred"), "score": F.col("lang_pred.score")})
 
 

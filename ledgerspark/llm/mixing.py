@@ -168,11 +168,12 @@ def repeat_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_pa
     the one taken most.
     """
     times = F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int"))
-    copies = mix_documents(docs, weights, max_passes).groupBy(F.col("doc_id").alias("mixed_id")).agg(times.alias("times"))
+    copies = mix_documents(docs, weights, max_passes).groupBy("doc_id").agg(times.alias("times")).filter("times > 0")
+    # Whole rows are carried in one column, so their names cannot clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
     return (
-        docs.join(copies.filter("times > 0"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-        .withColumn("mixed_id", F.explode(F.array_repeat("mixed_id", F.col("times"))))
-        .drop("mixed_id", "times")
+        rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+        .select(F.explode(F.array_repeat("row", F.col("times"))).alias("row")).select("row.*")
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import connected_components
-from ledgerspark.llm.tables import read_table
+from ledgerspark.llm.tables import look_up, read_table
 from ledgerspark.llm.words import mix, window_hashes, word_hashes
 
 PERMUTATIONS = 100
@@ -147,16 +147,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     signed = source.mapInArrow(sign, _SIGNATURES).checkpoint()
     # Documents with equal sets are one document from here on, named by the smallest id.
     named = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = named.groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
+    sizes = signed.groupBy("set_id").agg(F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("class_id"), F.count("*").alias("asked"))
+    classes = sizes.filter("class_id IS NOT NULL").drop("asked")
     leaders = named.join(classes.withColumnRenamed("class_id", "doc_id"), ["set_id", "doc_id"], "left_semi")
     candidates = _candidate_groups(leaders, group_shingles)
     links = _exact_links(source.join(candidates, "doc_id"), shingle_words, percent)
     roots = connected_components(links)
-    components = (classes.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
-                  .select("set_id", F.coalesce("root", "class_id").alias("component")))
+    components = (sizes.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
+                  .select("set_id", "asked", F.coalesce("root", "class_id").alias("component")))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
     return (
-        signed.drop("bands").join(components, "set_id", "left")
+        look_up(signed.drop("bands"), components, "set_id")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(own, "component")).alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )

@@ -23,7 +23,9 @@ from ledgerspark.llm.tables import read_table
 
 ROUNDS = 10
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,24}(?![A-Za-z0-9-])"
+# An address has up to 64 characters before the @ and 254 in all; the limits also keep the search short on any text.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,126}[A-Za-z]{2,24}(?![A-Za-z0-9-])"
+EMAIL_LENGTH = 254
 TOKEN = (r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]{32})"
          r"""(?<=\b(?i:token|secret|api_?key|password)\s{0,3}[=:]\s{0,3}["']?)[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])""")
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])"
@@ -48,19 +50,31 @@ MARK = f"[{''.join(CARD_GROUPS)}]"
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4_297)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def permute(symbols: Column, radices: Column, key: str) -> Column:
     """A keyed permutation of an array of numbers, each from 0 up to below its radix."""
 
     def one_round(state: Column, number: Column) -> Column:
         fixed = F.array_join(F.filter(state, lambda _, i: i % 2 != number % 2).cast("array<string>"), ",")
-        salt = F.concat(F.lit(f"{key}|"), number.cast("string"), F.lit("|"), fixed, F.lit("|"))
+        salt = F.sha2(F.concat(F.lit(f"{key}|"), number.cast("string"), F.lit("|"), fixed), 256)
+
+        def digits(digest: Column) -> Column:
+            # A digest has eight digits for each of eight moving symbols; longer values take further digests.
+            more = F.transform(F.sequence(F.lit(1), F.floor((F.size(state) - 1) / 16)), lambda i: F.sha2(F.concat(digest, i.cast("string")), 256))
+            return F.when(F.size(state) <= 16, digest).otherwise(F.concat(digest, F.array_join(more, "")))
+
+        def move(amounts: Column) -> Column:
+            def one(symbol: Column, i: Column) -> Column:
+                amount = F.conv(F.substring(amounts, F.floor(i / 2).cast("int") * 8 + 1, F.lit(8)), 16, 10).cast("long")
+                return F.when(i % 2 == number % 2, F.pmod(symbol + amount, F.get(radices, i))).otherwise(symbol)
 
-        def move(symbol: Column, i: Column) -> Column:
-            digest = F.sha2(F.concat(salt, i.cast("string")), 256)
-            amount = F.conv(F.substring(digest, 1, 12), 16, 10).cast("long")
-            return F.when(i % 2 == number % 2, F.pmod(symbol + amount, F.get(radices, i))).otherwise(symbol)
+            return F.transform(state, one)
 
-        return F.transform(state, move)
+        return _once(_once(salt, digits), move)
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), symbols.cast("array<bigint>"), one_round)
 
@@ -144,7 +158,7 @@ def _cards(numbers: Column, key: str) -> Column:
     # The longest usual grouping has 23 characters; one more shows whether its last number ends there.
     each = F.lit("(?=([0-9 -]{1,24}))[0-9]+[ -]?")
     marked = F.zip_with(F.regexp_extract_all(numbers, each, F.lit(0)), F.regexp_extract_all(numbers, each, F.lit(1)), mark)
-    return F.get(F.transform(F.array(F.array_join(marked, "")), replace), F.lit(0))
+    return _once(F.array_join(marked, ""), replace)
 
 
 def _date(text: Column, pattern: str, key: str) -> Column:
@@ -178,7 +192,8 @@ def pseudonym(value: Column, key: str) -> Column:
     octets = permute(F.split(value, r"\.").cast("array<bigint>"), F.array_repeat(F.lit(256), 4), key)
     hexadecimal = F.when(value == F.upper(value), F.upper(_characters(F.lower(value), key, ("0123456789abcdef",))))
     found = (
-        F.when(F.contains(value, F.lit("@")), F.concat(_characters(name, key, (DIGITS, LOWER, UPPER)), ending))
+        F.when(F.contains(value, F.lit("@")) & (F.length(value) > EMAIL_LENGTH), value)
+        .when(F.contains(value, F.lit("@")), F.concat(_characters(name, key, (DIGITS, LOWER, UPPER)), ending))
         .when(whole(ADDRESS), F.array_join(octets.cast("array<string>"), "."))
         .when(whole(IDENTITY), _identity(value, key))
     )
@@ -196,7 +211,8 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``column`` replaced; all other columns are left as they are.
 
     Texts without personal data, empty ones included, come back unchanged, and
-    a null text stays null. Keep ``key`` secret: whoever has it can undo the
+    a null text stays null. Texts may have any length; what looks like an e-mail
+    address but is too long for one is left alone. Keep ``key`` secret: whoever has it can undo the
     replacement.
     """
     text = F.col(f"`{column}`")
