@@ -11,7 +11,7 @@ stops when the next bound exceeds the worst distance still on the list.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ PIVOTS = 24
 PIVOT_SAMPLE = 2_000
 # Vectors in one block. A task compares one block of queries with one block of candidates.
 BLOCK = 4_096
+_PACKED = ("ids", "vectors", "distances", "floors")
 # Candidates that are evaluated before the stopping rule is looked at again.
 STEP = 256
 
@@ -49,17 +50,19 @@ def pivot_distances(vectors: np.ndarray, extra: np.ndarray, pivots: np.ndarray)
 
 
 def search_block(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, reach: float,
-                 k: int) -> tuple[np.ndarray, np.ndarray]:
+                 k: int, floor: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the ``k`` best vectors, ties to the smaller id.
 
-    ``reach`` is the sum of both squared lengths. Vectors with an infinite bound are left out.
+    ``reach`` is the sum of both squared lengths. Vectors with an infinite bound
+    are left out, and so may be those that score less than ``floor``.
     """
     order = np.argsort(bounds, kind="stable")
     order = order[:np.isfinite(bounds).sum()]
     best_ids, best = np.empty(0, np.int64), np.empty(0, np.int64)
     for start in range(0, len(order), STEP):
         # A distance d stands for the score (reach - d * d) / 2. The margin covers rounding, since scores are whole.
-        if len(best) == k and (reach - bounds[order[start]] ** 2) / 2 < best[-1] - 0.5 - 1e-9 * reach:
+        needed = max(floor, best[-1]) if len(best) == k else floor
+        if (reach - bounds[order[start]] ** 2) / 2 < needed - 0.5 - 1e-9 * reach:
             break
         some = order[start:start + STEP]
         best_ids, best = np.r_[best_ids, ids[some]], np.r_[best, vectors[some] @ query]
@@ -86,38 +89,52 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K, pivots: int = PIVOTS
     if not queries:
         return empty
     width = max(width, 1)
-    sample = source.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).select("embedding").collect()
-    far = choose_pivots(_matrix(pa.array([row[0] for row in sample], pa.list_(pa.int64())), width).astype(float), pivots)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK):
-                part = batch.slice(start, BLOCK)
-                matrix = _matrix(part.column("embedding"), width)
-                yield pa.RecordBatch.from_arrays([pa.array([part.column("vec_id").to_numpy().tobytes()]), pa.array([matrix.tobytes()])],
-                                                 ["ids", "vectors"])
+    sample = source.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).select("vec_id", "embedding").collect()
+    sample_ids = np.array([row["vec_id"] for row in sample], np.int64)
+    sampled = _matrix(pa.array([row["embedding"] for row in sample], pa.list_(pa.int64())), width).astype(float)
+    far = choose_pivots(sampled, pivots)
+
+    def known_scores(ids: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """The ``k``-th best score of each query within the sample: none of its final results has less."""
+        if len(sampled) <= k:
+            return np.full(len(ids), -np.inf)
+        scores = np.where(ids[:, None] == sample_ids, -np.inf, matrix @ sampled.T)
+        return np.partition(scores, -k, axis=1)[:, -k]
+
+    def pack(queries: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), BLOCK):
+                    part = batch.slice(start, BLOCK)
+                    ids, matrix = part.column("vec_id").to_numpy(), _matrix(part.column("embedding"), width)
+                    squares = (matrix**2).sum(axis=1)
+                    extra = np.sqrt(np.maximum(longest - squares, 0).astype(float))
+                    distances = pivot_distances(matrix.astype(float), extra * (not queries), far)
+                    columns = [ids, matrix, distances] + ([known_scores(ids, matrix.astype(float))] if queries else [])
+                    yield pa.RecordBatch.from_pydict({name: [column.tobytes()] for name, column in zip(_PACKED, columns)})
+
+        return run
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in batch.to_pylist():
                 query_ids, ids = (np.frombuffer(pair[c], np.int64) for c in ("query_ids", "ids"))
                 query_matrix, matrix = (np.frombuffer(pair[c], np.int64).reshape(-1, width) for c in ("query_vectors", "vectors"))
-                extra = np.sqrt(np.maximum(longest - (matrix**2).sum(axis=1), 0).astype(float))
-                table = pivot_distances(matrix.astype(float), extra, far)
-                own = pivot_distances(query_matrix.astype(float), np.zeros(len(query_ids)), far)
+                own, table = (np.frombuffer(pair[c], float).reshape(-1, len(far)) for c in ("query_distances", "distances"))
                 found = []
-                for query_id, query, distances in zip(query_ids, query_matrix, own):
+                for query_id, query, distances, floor in zip(query_ids, query_matrix, own, np.frombuffer(pair["query_floors"], float)):
                     bounds = np.abs(table - distances).max(axis=1)
                     bounds[ids == query_id] = np.inf
-                    best_ids, scores = search_block(query, ids, matrix, bounds, float(longest + query @ query), k)
+                    best_ids, scores = search_block(query, ids, matrix, bounds, float(longest + query @ query), k, floor)
                     found += [(query_id, *pair) for pair in zip(best_ids, scores)]
                 columns = np.array(found, np.int64).reshape(-1, 3).T
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
     # Queries are gathered into full blocks; every block of queries then meets every block of candidates.
     asked = source.filter("is_query").select("vec_id", "embedding").distinct().repartition(-(-queries // BLOCK), "vec_id")
-    asked = asked.mapInArrow(pack, "ids binary, vectors binary").toDF("query_ids", "query_vectors").checkpoint()
-    blocks = source.select("vec_id", "embedding").mapInArrow(pack, "ids binary, vectors binary").checkpoint()
+    types = [f"{name} binary" for name in _PACKED]
+    asked = asked.mapInArrow(pack(True), ", ".join(types)).toDF(*(f"query_{name}" for name in _PACKED)).checkpoint()
+    blocks = source.select("vec_id", "embedding").mapInArrow(pack(False), ", ".join(types[:-1])).checkpoint()
     found = blocks.crossJoin(asked).mapInArrow(compare, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
