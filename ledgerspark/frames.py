@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.session import shared_dir
+
 # Largest dimension-side frame (chart of accounts, departments, calendar
 # months, KPI names) that is broadcast to every task; anything larger is
 # joined by a shuffle instead.
@@ -35,3 +37,25 @@ def small_side(df: DataFrame, source: DataFrame | None = None, max_rows: int = B
     if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def running_totals(df: DataFrame, order: Iterable[Column], amount: str) -> DataFrame:
+    """``df`` with ``position``, counted from 1 along ``order``, and ``running``, the sum of ``amount`` up to each row.
+
+    ``order`` must leave no ties. Rows are split into ranges of the order, and the
+    totals of whole ranges are added up apart, so no task holds all rows. The
+    ranges are stored in the shared folder first: taken anew, they could differ.
+    """
+    order = list(order)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, and so no more than there are shuffle partitions.
+    before = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"), F.sum(amount).alias("_amount")).select(
+        "_range", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in ("_rows", "_amount")))
+    return ranges.join(F.broadcast(before), "_range").select(
+        *df.columns, (F.col("_rows_before") + F.count(F.lit(1)).over(within)).alias("position"),
+        (F.col("_amount_before") + F.sum(amount).over(within)).alias("running"))

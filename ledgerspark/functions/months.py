@@ -7,6 +7,8 @@ well-formed one.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ def is_month_label(col: Column) -> Column:
     return col.rlike(MONTH_LABEL_PATTERN)
 
 
+def require_months(**labels: str) -> None:
+    """Refuse parameters that are not well-formed month labels."""
+    for name, label in labels.items():
+        if not re.fullmatch(MONTH_LABEL_PATTERN.removesuffix(r"\z"), label or ""):
+            raise ValueError(f"{name} must be a month such as 2024-06, not {label!r}")
+
+
 def month_of(date_col: Column) -> Column:
     """The ``yyyy-MM`` label of a date."""
     return F.date_format(date_col, "yyyy-MM")
@@ -30,6 +39,11 @@ def first_day(label: Column) -> Column:
     return F.make_date(F.substring(label, 1, 4).cast("int"), F.substring(label, 6, 2).cast("int"), F.lit(1))
 
 
+def month_number(date_col: Column) -> Column:
+    """Calendar months counted through the years, so that differences are numbers of months."""
+    return F.year(date_col) * 12 + F.month(date_col)
+
+
 def checked_first_day(label: Column, what: str) -> Column:
     """First day of a month label; null or malformed labels fail the query."""
     return F.when(

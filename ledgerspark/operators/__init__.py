@@ -7,6 +7,11 @@
 * ``runway``    -- trailing burn, CapEx plan and the cash projection
 * ``spend``     -- cloud and marketing breakdown for a month
 * ``kpi``       -- KPI scorecard, headline metrics and narrative
+* ``costs``     -- shared costs, project costs, campaign spend that is in the ledger too
+* ``statement`` -- monthly income statement
+* ``outlook``   -- rolling forecast, estimate of late costs
+* ``currency``  -- exchange-rate effect
+* ``conformed`` -- repaired ledger
 * ``profiling`` -- table and column profiles, declared key checks, previews
 * ``audits``    -- repeated rows, grain collisions, month labels, late postings
 """

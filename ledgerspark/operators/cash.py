@@ -10,7 +10,7 @@ resulting ``date = as_of`` test into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import as_double, sum_or_zero
@@ -95,3 +95,31 @@ def stale_bank_accounts(cash_balances: DataFrame) -> DataFrame:
         as_double(F.coalesce("last_ending_cash", F.lit(0))).alias("last_ending_cash"),
         F.datediff(as_of, F.col("last_date")).cast("int").alias("days_behind"),
     )
+
+
+def bank_cash_proof(cash_balances: DataFrame) -> DataFrame:
+    """Per bank account and month with rows: opening balance, receipts, payments, closing balance and what they leave unexplained.
+
+    An account's rows of one date are one day, with the greatest of each amount, so
+    repeated rows change nothing. Balances are the latest known ones, null before
+    the first. Days and months without rows are not filled in: money that moved
+    in them is unexplained in the account's next month.
+    """
+    dated = cash_balances.where(F.col("bank_account_id").isNotNull() & F.col("date").isNotNull())
+    days = dated.groupBy("bank_account_id", "date").agg(*(F.max(name).alias(name) for name in ("cash_in", "cash_out", "ending_cash")))
+    months = days.groupBy("bank_account_id", month_of(F.col("date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("days_reported"),
+        sum_or_zero("cash_in").alias("receipts"),
+        sum_or_zero("cash_out").alias("payments"),
+        F.max_by("ending_cash", F.when(F.col("ending_cash").isNotNull(), F.col("date"))).alias("_last"),
+    )
+    by_month = Window.partitionBy("bank_account_id").orderBy("month")
+    latest = F.last("_last", ignorenulls=True)
+    balances = months.withColumns({
+        "opening": latest.over(by_month.rowsBetween(Window.unboundedPreceding, -1)),
+        "closing": latest.over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    })
+    unexplained = F.col("closing") - F.col("opening") - F.col("receipts") + F.col("payments")
+    return balances.withColumn("unexplained", unexplained).select(
+        "bank_account_id", "month", "days_reported",
+        *(as_double(name).alias(name) for name in ("opening", "receipts", "payments", "closing", "unexplained")))

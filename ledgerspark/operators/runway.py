@@ -42,7 +42,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.frames import small_side, union_all
+from ledgerspark.frames import running_totals, small_side, union_all
 from ledgerspark.functions.money import as_double, cents, sum_or_zero
 from ledgerspark.functions.months import month_after, month_of, shift_month_label
 from ledgerspark.operators.burn import opex_account_ids
@@ -326,6 +326,30 @@ def runway_delay_scenarios(tables: Mapping[str, DataFrame], delays: Iterable[int
     )
 
 
+def capex_deferral_plan(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Capital projects in the order in which to postpone them, and how many it takes for cash to last.
+
+    Starts from the last month of ``runway_projection`` and the cash held then. A
+    project's ``deferrable`` spend is what it plans in the projected months and may
+    delay; postponed, it falls after the last of them. The largest come first,
+    ties by the smaller id. ``cash_after`` is the cash left once this project and
+    all before it are postponed, and ``postpone`` marks those that are needed to
+    stay above 0: all if even they do not suffice, none if cash lasts anyway.
+    """
+    projection = _scenarios(tables, [0]).where(F.col("n").isNotNull())
+    whole = Window.partitionBy("delay_days")
+    months = projection.select(F.col("month").alias("planned_month"), F.max_by("cash", "n").over(whole).alias("final_cash"))
+    plan = tables["capex_plan"].where(F.col("can_delay") & F.col("project_id").isNotNull())
+    # The projection has at most HORIZON_MONTHS rows.
+    projects = plan.join(F.broadcast(months), "planned_month").groupBy("project_id").agg(
+        _total("planned_amount").alias("deferrable"), F.max("final_cash").alias("final_cash")).where(F.col("deferrable") > 0)
+    ranked = running_totals(projects, [F.desc("deferrable"), F.asc("project_id")], "deferrable")
+    after = F.col("final_cash") + F.col("running")
+    return ranked.select(
+        "project_id", F.col("position").alias("priority"), as_double("deferrable").alias("deferrable"),
+        as_double(after).alias("cash_after"), (after - F.col("deferrable") <= 0).alias("postpone"))
+
+
 # --- History -----------------------------------------------------------------
 
 def _month_totals(fact: DataFrame, amount: Column, alias: str) -> DataFrame:

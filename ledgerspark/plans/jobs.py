@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import (
-    audits, burn, calendar, cash, conformed, costs, kpi, profiling, runway, spend, statement, variance,
+    audits, burn, calendar, cash, conformed, costs, currency, kpi, outlook, profiling, runway, spend, statement, variance,
 )
 from ledgerspark.plans import documents
 from ledgerspark.plans.sinks import save_document, save_documents
@@ -40,6 +40,10 @@ DELAY_DAYS = 90
 GRACE_DAYS = 10
 PREVIEW_ROWS = 5
 FEED_START = "2026-01-01 00:00"
+YEAR_START = "2024-01"
+CLOSED_MONTH = "2024-06"
+OUTLOOK = "OUTLOOK_2024_06"
+KNOWN_UNTIL = "2026-07"
 
 
 def _output(spark: SparkSession, out_dir: str | None, name: str, tables_dir: str) -> str:
@@ -216,15 +220,24 @@ def quarter_budget(spark: SparkSession, tables_dir: str, quarter: str = QUARTER,
     return variance.quarter_budget(tables["budget_lines"], tables["fiscal_days"], quarter, version)
 
 
-def variance_report(spark: SparkSession, tables_dir: str, quarter: str = QUARTER, version: str = VERSION) -> DataFrame:
+def _with_plans(spark: SparkSession, tables_dir: str, plans_dir: str | None) -> Mapping[str, DataFrame]:
+    """The tables, with the versions that ``rolling_forecast`` stored in ``plans_dir``, if given, added to the budget."""
+    tables = load_tables(spark, tables_dir)
+    if not plans_dir:
+        return tables
+    return load_tables(spark, tables_dir, overrides={"budget_lines": store.with_plans(spark, tables["budget_lines"], plans_dir)})
+
+
+def variance_report(spark: SparkSession, tables_dir: str, quarter: str = QUARTER, version: str = VERSION,
+                    plans_dir: str | None = None) -> DataFrame:
     variance.require(quarter=quarter, version=version)
-    return variance.variance_report(load_tables(spark, tables_dir), quarter, version)
+    return variance.variance_report(_with_plans(spark, tables_dir, plans_dir), quarter, version)
 
 
 def variance_for_month(spark: SparkSession, tables_dir: str, month: str = QUARTER_MONTH,
-                       version: str = VERSION) -> DataFrame:
+                       version: str = VERSION, plans_dir: str | None = None) -> DataFrame:
     variance.require(month=month, version=version)
-    return variance.variance_for_month(load_tables(spark, tables_dir), month, version)
+    return variance.variance_for_month(_with_plans(spark, tables_dir, plans_dir), month, version)
 
 
 def variance_all_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,6 +269,10 @@ def daily_cash_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cash.daily_cash_position(load_tables(spark, tables_dir)["cash_balances"])
 
 
+def bank_cash_proof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cash.bank_cash_proof(load_tables(spark, tables_dir)["cash_balances"])
+
+
 def stale_bank_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cash.stale_bank_accounts(load_tables(spark, tables_dir)["cash_balances"])
 
@@ -297,6 +314,10 @@ def runway_history(spark: SparkSession, tables_dir: str, delay_days: int = 0) ->
     return runway.runway_history(load_tables(spark, tables_dir), delay_days)
 
 
+def capex_deferral_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runway.capex_deferral_plan(load_tables(spark, tables_dir))
+
+
 def runway_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runway.runway_backtest(load_tables(spark, tables_dir))
 
@@ -350,6 +371,24 @@ def income_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statement.income_statement(load_tables(spark, tables_dir))
 
 
+def constant_currency_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return currency.constant_currency_change(load_tables(spark, tables_dir))
+
+
+def late_cost_estimate(spark: SparkSession, tables_dir: str, until: str = KNOWN_UNTIL) -> DataFrame:
+    return outlook.late_cost_estimate(load_tables(spark, tables_dir), until)
+
+
+def rolling_forecast(spark: SparkSession, tables_dir: str, version: str = VERSION, first: str = YEAR_START, closed: str = CLOSED_MONTH,
+                     name: str = OUTLOOK, out_dir: str | None = None) -> DataFrame:
+    """Store a new budget version and return it. Give ``out_dir`` as ``plans_dir`` to the variance reports to use it.
+
+    Run again, the new lines take the place of those stored under the same name.
+    """
+    lines = outlook.rolling_forecast(load_tables(spark, tables_dir), version, first, closed, name)
+    return store.save_plan(lines, _output(spark, out_dir, "plans", tables_dir), name)
+
+
 # --- KPI -----------------------------------------------------------------------
 
 def kpi_scorecard(spark: SparkSession, tables_dir: str, month: str = MONTH) -> DataFrame:

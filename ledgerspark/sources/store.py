@@ -23,6 +23,7 @@ schema, through ``ledgerspark.sources.jdbc``) into Parquet.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Iterable, Mapping
@@ -192,6 +193,20 @@ def open_fact_store(spark: SparkSession, store_dir: str, names: Iterable[str] =
     return opened
 
 
+def save_plan(lines: DataFrame, plans_dir: str, version: str) -> DataFrame:
+    """Store the budget lines of one version as its newest load under ``plans_dir`` and read them back."""
+    path = f"{plans_dir.rstrip('/')}/plan-{hashlib.sha1(version.encode()).hexdigest()}/{new_load()}"
+    lines.write.parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+
+
+def with_plans(spark: SparkSession, budget_lines: DataFrame, plans_dir: str) -> DataFrame:
+    """The budget together with every version stored under ``plans_dir``, each as it was last stored."""
+    stored = [list(_complete(spark, folder).values()) for folder in list_table_paths(spark, plans_dir).values()]
+    plans = [loads[-1] for loads in stored if loads]
+    return union_all([budget_lines, spark.read.schema(budget_lines.schema).parquet(*plans)]) if plans else budget_lines
+
+
 def snapshot_tables(sources: Mapping[str, DataFrame], snapshot_dir: str) -> DataFrame:
     """Copy each table into ``<snapshot_dir>/<name>`` as Parquet; return a manifest.
 
